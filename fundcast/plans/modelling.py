@@ -48,8 +48,21 @@ class GroupFits:
     models: dict  # group tuple -> model or exception
 
 
-def fit_grouped(rows: DataFrame, spec: DataFrame, by: list[str], role: str, settings: Settings, min_leaf: int | None = None, workers: int = 8) -> GroupFits:
-    """Learn preprocessing on the rows whose ``role`` is 'train' and fit one forest per group."""
+def fit_grouped(
+    rows: DataFrame,
+    spec: DataFrame,
+    by: list[str],
+    role: str,
+    settings: Settings,
+    min_leaf: int | None = None,
+    workers: int = 8,
+    carry: tuple[str, ...] = (),
+    label: str = "dy_target",
+) -> GroupFits:
+    """Learn preprocessing on the rows whose ``role`` is 'train' and fit one forest per group.
+
+    ``carry`` names extra columns kept beside the features for later reporting.
+    """
     train = rows.where(F.col(role) == "train")
     method = median_method(train, by, settings)
     medians = tr.impute_medians(train, spec, by, method=method, rank_error=settings.median_rank_error)
@@ -57,7 +70,7 @@ def fit_grouped(rows: DataFrame, spec: DataFrame, by: list[str], role: str, sett
     inputs = tr.model_inputs(spec, medians, categories, by).checkpoint(eager=True)
     assembled = (
         tr.assemble_features(rows, inputs, by)
-        .select(*by, "ticker", "month", F.col(role).alias("role"), "features", F.col("dy_target").alias("label"))
+        .select(*by, *carry, "ticker", "month", F.col(role).alias("role"), "features", F.col(label).alias("label"))
         .checkpoint(eager=True)
     )
     groups = inputs.select(*by, "used_num", "cat_specs").collect()

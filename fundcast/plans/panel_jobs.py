@@ -14,7 +14,7 @@ from fundcast.functions.dates import to_month as to_month_expr
 from fundcast.functions.numbers import clean_number, yield_units as yield_units_expr
 from fundcast.functions.text import blank_to_null
 from fundcast.operators import curation, features, panel, summaries
-from fundcast.plans.stages import Stages
+from fundcast.plans.stages import Stages, stages_for
 from fundcast.sources import landed
 from fundcast.sources.panel_io import read_panel
 from fundcast.sources.tables import PANEL_COLUMNS, Landed
@@ -60,58 +60,50 @@ def _in_period_observations(stages: Stages) -> DataFrame:
 
 
 def attach_registry(spark: SparkSession, folder: str) -> DataFrame:
-    stages = Stages(spark, folder)
+    stages = stages_for(spark, folder)
     return panel.attach_registry(_in_period_observations(stages), stages.valid_registry).select(
         "item_id", "ticker", "month", "dy", "pvp", "listing_id", "segment", "fund_type"
     )
 
 
 def attach_rate(spark: SparkSession, folder: str) -> DataFrame:
-    stages = Stages(spark, folder)
+    stages = stages_for(spark, folder)
     return panel.attach_rate(_in_period_observations(stages), stages.rates).select(
         "item_id", "ticker", "month", "dy", "pvp", "rate"
     )
 
 
-def select_watchlist(spark: SparkSession, folder: str) -> DataFrame:
-    """Full history of the watch-list funds; a fund listed twice counts once."""
-    t = Landed(spark, folder)
-    watch = t.watchlist_entries.groupBy("ticker").agg(F.min("position").alias("first_position"))
-    obs = landed.read_indicator_history(t.indicator_history)
-    return obs.join(watch, "ticker", "inner").select("ticker", "first_position", "item_id", "month", "dy", "pvp")
-
-
 # -- panel ------------------------------------------------------------------------------
 
 
 def build_fund_panel(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     """The panel, written as a table ordered by ticker then month and read back."""
-    return Stages(spark, folder, settings).panel
+    return stages_for(spark, folder, settings).panel
 
 
 def filter_min_history(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return panel.min_history_report(Stages(spark, folder, settings).panel_candidates, settings)
+    return panel.min_history_report(stages_for(spark, folder, settings).panel_candidates, settings)
 
 
 def panel_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.panel_summary(Stages(spark, folder).panel)
+    return summaries.panel_summary(stages_for(spark, folder).panel)
 
 
 def funds_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.funds_by(Stages(spark, folder).panel, "segment")
+    return summaries.funds_by(stages_for(spark, folder).panel, "segment")
 
 
 def funds_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.funds_by(Stages(spark, folder).panel, "fund_type")
+    return summaries.funds_by(stages_for(spark, folder).panel, "fund_type")
 
 
 def preview_panel(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    return panel.preview_panel(Stages(spark, folder).panel, n)
+    return panel.preview_panel(stages_for(spark, folder).panel, n)
 
 
 def write_panel(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the panel to ``output`` (or a fresh run folder), replacing it, and read it back."""
-    stages = Stages(spark, folder)
+    stages = stages_for(spark, folder)
     from fundcast.session import run_path
     from fundcast.sources.panel_io import write_panel as write
 
@@ -125,21 +117,21 @@ def write_panel(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def curate_fund_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The curated panel, written as a table and read back."""
-    return Stages(spark, folder).curated
+    return stages_for(spark, folder).curated
 
 
 def apply_overrides(spark: SparkSession, folder: str) -> DataFrame:
-    stages = Stages(spark, folder)
+    stages = stages_for(spark, folder)
     return curation.apply_overrides(stages.panel, stages.landed.label_overrides)
 
 
 def standardize_labels(spark: SparkSession, folder: str) -> DataFrame:
-    stages = Stages(spark, folder)
+    stages = stages_for(spark, folder)
     return curation.standardize_labels(stages.panel, stages.landed.label_synonyms)
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
-    stages = Stages(spark, folder)
+    stages = stages_for(spark, folder)
     fund_lags = stages.fund_lags
     return (
         curation.step_counts("denied", stages.panel, stages.undenied_panel)
@@ -149,47 +141,47 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def override_audit(spark: SparkSession, folder: str) -> DataFrame:
-    stages = Stages(spark, folder)
+    stages = stages_for(spark, folder)
     return curation.override_audit(stages.typed_panel, stages.landed.label_overrides)
 
 
 def unresolved_funds(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return curation.unresolved_funds(Stages(spark, folder, settings).curated, settings.catch_all_segment)
+    return curation.unresolved_funds(stages_for(spark, folder, settings).curated, settings.catch_all_segment)
 
 
 def funds_by_type_segment(spark: SparkSession, folder: str, types: list[str] | None = None) -> DataFrame:
-    return summaries.funds_by(Stages(spark, folder).curated, "fund_type", "segment", types=types)
+    return summaries.funds_by(stages_for(spark, folder).curated, "fund_type", "segment", types=types)
 
 
 # -- training scope and features --------------------------------------------------------
 
 
 def scope_training_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return Stages(spark, folder).scoped.select(*PANEL_COLUMNS)
+    return stages_for(spark, folder).scoped.select(*PANEL_COLUMNS)
 
 
 def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.segment_profile(Stages(spark, folder).scoped)
+    return summaries.segment_profile(stages_for(spark, folder).scoped)
 
 
 def segment_lag_features(spark: SparkSession, folder: str) -> DataFrame:
-    return Stages(spark, folder).segment_lags.select(*features.SEGMENT_LAG_COLUMNS)
+    return stages_for(spark, folder).segment_lags.select(*features.SEGMENT_LAG_COLUMNS)
 
 
 def training_samples(spark: SparkSession, folder: str) -> DataFrame:
-    return Stages(spark, folder).samples.select(*features.SEGMENT_LAG_COLUMNS)
+    return stages_for(spark, folder).samples.select(*features.SEGMENT_LAG_COLUMNS)
 
 
 def filter_min_samples(spark: SparkSession, folder: str) -> DataFrame:
-    return features.sample_counts(Stages(spark, folder).segment_lags)
+    return features.sample_counts(stages_for(spark, folder).segment_lags)
 
 
 def fund_lag_features(spark: SparkSession, folder: str) -> DataFrame:
-    return Stages(spark, folder).fund_lags.select(*features.FUND_LAG_COLUMNS)
+    return stages_for(spark, folder).fund_lags.select(*features.FUND_LAG_COLUMNS)
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return Stages(spark, folder).snapshot
+    return stages_for(spark, folder).snapshot
 
 
 def list_funds(spark: SparkSession, folder: str, segment: str | None = None) -> DataFrame:
@@ -197,7 +189,7 @@ def list_funds(spark: SparkSession, folder: str, segment: str | None = None) ->
 
     The snapshot carries no rate, so ``rate`` is NULL.
     """
-    snap = Stages(spark, folder).snapshot
+    snap = stages_for(spark, folder).snapshot
     if segment is not None:
         snap = snap.where(F.col("segment") == segment)
     return snap.select(
@@ -210,16 +202,16 @@ def list_funds(spark: SparkSession, folder: str, segment: str | None = None) ->
 
 
 def yield_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return Stages(spark, folder).stats
+    return stages_for(spark, folder).stats
 
 
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
-    return Stages(spark, folder).feature_spec
+    return stages_for(spark, folder).feature_spec
 
 
 def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
-    return features.split_report(Stages(spark, folder).split)
+    return features.split_report(stages_for(spark, folder).split)
 
 
 def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
-    return features.expanding_folds(Stages(spark, folder).train_positions)
+    return features.expanding_folds(stages_for(spark, folder).train_positions)

@@ -122,3 +122,20 @@ class Stages:
     @cached_property
     def train_positions(self) -> DataFrame:
         return features.train_positions(self.split).checkpoint(eager=True)
+
+
+_OPEN: dict = {}
+
+
+def stages_for(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> Stages:
+    """The job's stages for one session, folder and settings, built once and then shared.
+
+    Queries of the same run reuse the written panel, curated panel and checkpoints instead of
+    rebuilding them.
+    """
+    key = (id(spark), spark.sparkContext.applicationId, folder.rstrip("/"), settings)
+    st = _OPEN.get(key)
+    if st is None:
+        st = Stages(spark, folder, settings)
+        _OPEN[key] = st
+    return st

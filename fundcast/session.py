@@ -2,13 +2,15 @@
 
 The folder named by ``spark.checkpoint.dir`` is reachable from every executor, so it holds
 checkpoints, per-run tables and the model store. Only a local session with no such setting
-gets a private scratch folder.
+falls back to a folder under the machine's temporary directory, shared by local runs so
+that a model store trained on the same inputs is reused.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import os
 import tempfile
 import uuid
 
@@ -21,12 +23,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="fundcast-")
+        root = os.path.join(tempfile.gettempdir(), "fundcast-local")
+        os.makedirs(root, exist_ok=True)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
