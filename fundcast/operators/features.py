@@ -16,7 +16,13 @@ from fundcast.operators.panel import exclude_period
 
 GROUP = ["segment", "variant"]
 LAGS = ["dy_lag1", "dy_lag2", "dy_lag3"]
-COMPLETE = F.col("dy_lag1").isNotNull() & F.col("dy_lag2").isNotNull() & F.col("dy_lag3").isNotNull() & F.col("dy_target").isNotNull()
+
+
+def is_complete():
+    """Three yield lags and the target are present."""
+    return F.col("dy_lag1").isNotNull() & F.col("dy_lag2").isNotNull() & F.col("dy_lag3").isNotNull() & F.col("dy_target").isNotNull()
+
+
 SEQ = "_seq"
 
 _LAG_SHIFTS = [
@@ -87,13 +93,13 @@ def fund_lag_features(scoped: DataFrame) -> DataFrame:
 
 def complete_samples(lags: DataFrame) -> DataFrame:
     """Rows with three yield lags and a target; pvp_lag1 and rate may be NULL."""
-    return lags.where(COMPLETE)
+    return lags.where(is_complete())
 
 
 def sample_counts(segment_lags: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Complete samples per (segment, variant) present in the lags, and whether it is enough."""
     return segment_lags.groupBy("segment", "variant").agg(
-        F.count(F.when(COMPLETE, F.lit(1))).alias("samples")
+        F.count(F.when(is_complete(), F.lit(1))).alias("samples")
     ).select("segment", "variant", "samples", (F.col("samples") >= settings.min_group_samples).alias("kept"))
 
 

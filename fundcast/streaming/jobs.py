@@ -21,14 +21,17 @@ from fundcast.sources.landed import read_indicator_history
 from fundcast.sources.tables import SCHEMAS
 
 
-def _source(spark: SparkSession, path: str, table: str, max_files: int | None) -> DataFrame:
+def _source(spark: SparkSession, landing: tuple[str, str | None], table: str, max_files: int | None) -> DataFrame:
+    folder, pattern = landing
     reader = spark.readStream.schema(SCHEMAS[table])
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
-def ingest_history(spark: SparkSession, landing: str, table_path: str, checkpoint: str, max_files: int | None = None, available_now: bool = True):
+def ingest_history(spark: SparkSession, landing: tuple[str, str | None], table_path: str, checkpoint: str, max_files: int | None = None, available_now: bool = True):
     """Parse landed history files into the observations table at ``table_path``.
 
     With ``available_now`` the query processes everything present and stops; otherwise it
@@ -49,7 +52,7 @@ def read_observations(spark: SparkSession, table_path: str) -> DataFrame:
 
 def score_requests_stream(
     spark: SparkSession,
-    landing: str,
+    landing: tuple[str, str | None],
     table_path: str,
     checkpoint: str,
     score_batch,
@@ -75,7 +78,10 @@ def read_predictions(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).drop("batch")
 
 
-def landing_glob(folder: str, table: str) -> str:
-    """The landing path of one table in a folder of ``<table>.parquet`` files or folders."""
-    return f"{folder.rstrip('/')}/{table}.parquet"
+def landing_files(folder: str, table: str) -> tuple[str, str]:
+    """(folder, file-name filter) of a table landed as ``<table>.parquet`` files in a folder.
+
+    A table landed as a folder of its own files is read with ``(table_folder, None)``.
+    """
+    return folder.rstrip("/"), f"{table}.parquet"
 
