@@ -44,6 +44,8 @@ class Settings:
     algorithm: str = "Random Forest"
     # Groups with more training rows than this use approximate medians.
     exact_median_max_rows: int = 5_000_000
+    # Rows per partition when fitting one forest.
+    fit_rows_per_partition: int = 200_000
     median_rank_error: float = 0.001
 
     # Serving.

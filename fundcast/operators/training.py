@@ -127,13 +127,27 @@ def features_per_split(n_features: int, fraction: float) -> int:
     return max(1, int(math.floor(fraction * n_features + 1e-9)))
 
 
-def fit_forest(train: DataFrame, n_features: int, settings: Settings = DEFAULT, min_leaf: int | None = None) -> RandomForestRegressionModel:
+def fit_partitions(n_rows: int, settings: Settings = DEFAULT, cap: int | None = None) -> int:
+    """Partitions for a fit of ``n_rows`` rows: one per ``fit_rows_per_partition`` rows.
+
+    Every tree level is a pass over the data, so a small group in many partitions pays task
+    overhead on each pass, while a large group still spreads over the cluster.
+    """
+    n = max(1, -(-int(n_rows) // settings.fit_rows_per_partition))
+    return min(n, cap) if cap else n
+
+
+def fit_forest(
+    train: DataFrame, n_features: int, settings: Settings = DEFAULT, min_leaf: int | None = None, n_rows: int | None = None
+) -> RandomForestRegressionModel:
     """Fit one regression forest on rows with ``features`` and ``label``.
 
     The rows are hash-partitioned and sorted on stable keys first, so the same data always
-    reaches the fit in the same layout and the forest is repeatable.
+    reaches the fit in the same layout and the forest is repeatable. ``n_rows`` (when known)
+    sizes the partitioning to the group.
     """
-    n_parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = shuffle_parts if n_rows is None else fit_partitions(n_rows, settings)
     data = (
         train.select(array_to_vector("features").alias("_vec"), F.col("label").cast("double").alias("label"), "ticker", "month")
         .repartition(n_parts, "ticker", "month")

@@ -55,7 +55,7 @@ def fit_grouped(
     role: str,
     settings: Settings,
     min_leaf: int | None = None,
-    workers: int = 8,
+    workers: int | None = None,
     carry: tuple[str, ...] = (),
     label: str = "dy_target",
 ) -> GroupFits:
@@ -73,6 +73,10 @@ def fit_grouped(
         .select(*by, *carry, "ticker", "month", F.col(role).alias("role"), "features", F.col(label).alias("label"))
         .checkpoint(eager=True)
     )
+    sizes = {
+        tuple(r[c] for c in by): r["_n"]
+        for r in assembled.where(F.col("role") == "train").groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).collect()
+    }
     groups = inputs.select(*by, "used_num", "cat_specs").collect()
     jobs = {}
     for g in groups:
@@ -81,14 +85,20 @@ def fit_grouped(
         cond = F.lit(True)
         for c, v in zip(by, key):
             cond = cond & (F.col(c) == F.lit(v))
-        jobs[key] = (assembled.where(cond & (F.col("role") == "train")), n_features)
+        jobs[key] = (assembled.where(cond & (F.col("role") == "train")), n_features, sizes.get(key, 0))
 
     def fit(job):
-        data, n_features = job
+        data, n_features, n_rows = job
         if n_features == 0:
             raise ValueError("no usable features")
-        return tr.fit_forest(data, n_features, settings, min_leaf)
-
+        if n_rows == 0:
+            raise ValueError("no training rows")
+        return tr.fit_forest(data, n_features, settings, min_leaf, n_rows)
+
+    if workers is None:
+        # Concurrent fits keep the cluster busy when groups are small; each fit is itself
+        # distributed, so a few dozen are plenty.
+        workers = min(32, max(4, rows.sparkSession.sparkContext.defaultParallelism))
     return GroupFits(inputs, assembled, tr.fit_groups(jobs, fit, workers))
 
 
@@ -282,7 +292,18 @@ def retrain_store(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 def ensure_store(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> ModelStore:
     """The store trained on exactly these inputs and settings, training it once if needed."""
     path, fp = default_store_path(spark, folder, settings)
+    key = (spark.sparkContext.applicationId, path)
+    cached = _LOADED.get(key)
+    if cached is not None:
+        return cached
     state = read_state(spark, path)
     if state is None or state != ("complete", fp):
         retrain_store(spark, folder, settings, path)
-    return load_model_store(spark, path)
+    store = load_model_store(spark, path)
+    _LOADED[key] = store
+    return store
+
+
+# Stores loaded in this process, by application and path: a job that serves many request
+# tables loads the models once.
+_LOADED: dict = {}
