@@ -93,8 +93,23 @@ def min_history_report(df: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     )
 
 
-def filter_min_history(df: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    kept = min_history_report(df, settings).where("kept").select("ticker")
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Meant for tables with one row per fund or per group, which are small in practice but
+    have no fixed bound; counting them first keeps a broadcast from ever growing with the
+    data. Callers pass a materialised table so the count is cheap.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def filter_min_history(df: DataFrame, settings: Settings = DEFAULT, report: DataFrame | None = None) -> DataFrame:
+    """Rows of tickers that pass the history rule; ``report`` may be a precomputed
+    (materialised) ``min_history_report`` of ``df``."""
+    given = report is not None
+    kept = (report if given else min_history_report(df, settings)).where("kept").select("ticker")
+    if given:
+        kept = broadcast_if_small(kept, settings.broadcast_max_rows)
     return df.join(kept, "ticker", "left_semi")
 
 
@@ -106,15 +121,18 @@ def panel_candidates(observations: DataFrame, registry: DataFrame, rates: DataFr
     return keep_positive_yield(with_rate).where(F.col("segment").isNotNull())
 
 
-def build_panel(observations: DataFrame, registry: DataFrame, rates: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def build_panel(
+    observations: DataFrame, registry: DataFrame, rates: DataFrame, settings: Settings = DEFAULT, report: DataFrame | None = None
+) -> DataFrame:
     """The fund-by-month panel: candidates that pass the history rule, seven columns.
 
     ``registry`` is the valid registry (after ``drop_invalid_funds``). Repeated fund-months
-    stay. The candidates are read twice (history count and the semi-join), so callers that
-    reuse the panel should materialise it.
+    stay. With ``report`` (the materialised per-ticker history report of the candidates) the
+    history is read once more for the panel and the kept tickers are broadcast when few;
+    without it the plan also recomputes the report.
     """
     candidates = panel_candidates(observations, registry, rates, settings)
-    return filter_min_history(candidates, settings).select(*PANEL_COLUMNS)
+    return filter_min_history(candidates, settings, report).select(*PANEL_COLUMNS)
 
 
 def preview_panel(panel: DataFrame, n: int = 5) -> DataFrame:

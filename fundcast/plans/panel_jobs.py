@@ -82,7 +82,7 @@ def build_fund_panel(spark: SparkSession, folder: str, settings: Settings = DEFA
 
 
 def filter_min_history(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return panel.min_history_report(stages_for(spark, folder, settings).panel_candidates, settings)
+    return stages_for(spark, folder, settings).history_report
 
 
 def panel_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,10 +55,16 @@ class Stages:
     def panel_candidates(self) -> DataFrame:
         return panel.panel_candidates(self.observations, self.valid_registry, self.rates, self.settings)
 
+    @cached_property
+    def history_report(self) -> DataFrame:
+        """One row per candidate ticker: distinct months and whether it passes (small)."""
+        return panel.min_history_report(self.panel_candidates, self.settings).checkpoint(eager=True)
+
     @cached_property
     def panel_path(self) -> str:
         path = run_path(self.spark, "panel")
-        write_panel(panel.build_panel(self.observations, self.valid_registry, self.rates, self.settings), path)
+        built = panel.build_panel(self.observations, self.valid_registry, self.rates, self.settings, self.history_report)
+        write_panel(built, path)
         return path
 
     @cached_property
