@@ -150,6 +150,29 @@ STEPS: dict[str, tuple[list[str], str]] = {
         FROM (SELECT * FROM split WHERE split = 'train') t,
              LATERAL (VALUES ('dy_lag1', t.dy_lag1), ('dy_lag2', t.dy_lag2), ('dy_lag3', t.dy_lag3),
                              ('pvp_lag1', t.pvp_lag1), ('rate', t.rate)) v(column_name, value)"""),
+    "stats": (["complete_segment"], """
+        SELECT ticker, avg(dy) AS dy_mean, coalesce(NULLIF(stddev_samp(dy), 0), 1.0) AS dy_std
+        FROM complete_segment
+        WHERE variant = 'full' AND segment IN (SELECT segment FROM segment_rules WHERE normalized)
+        GROUP BY ticker"""),
+    "model_keys": (["samples"], """
+        SELECT DISTINCT segment, variant,
+               replace(replace(replace(lower(segment), ' ', '_'), '/', '_'), '.', '') || '_' || variant AS model_key
+        FROM samples"""),
+    "request_features": (["validated", "stats"], """
+        SELECT v.request_id, v.ticker, v.segment, v.exclude_period, v.horizon_used,
+               (v.segment IN (SELECT segment FROM segment_rules WHERE normalized) AND st.ticker IS NOT NULL) AS normalized,
+               st.dy_mean, st.dy_std, v.dy_lag1 AS r1, v.dy_lag2 AS r2, v.dy_lag3 AS r3,
+               v.pvp AS pvp_lag1, CAST(0.0104 AS DOUBLE) AS rate, coalesce(v.fund_type, 'Tijolo') AS fund_type
+        FROM validated v LEFT JOIN stats st ON v.ticker = st.ticker
+        WHERE v.reason IS NULL"""),
+    "one_step_routes": (["request_features", "model_keys"], """
+        SELECT a.request_id, coalesce(k1.model_key, k2.model_key, 'pooled') AS model_key,
+               CASE WHEN k1.model_key IS NOT NULL THEN 'segment_variant'
+                    WHEN k2.model_key IS NOT NULL THEN 'segment_full' ELSE 'pooled' END AS route
+        FROM request_features a
+        LEFT JOIN model_keys k1 ON k1.segment = a.segment AND k1.variant = CASE WHEN a.exclude_period THEN 'ex_period' ELSE 'full' END
+        LEFT JOIN model_keys k2 ON k2.segment = a.segment AND k2.variant = 'full'"""),
     "requests": ([], f"""
         SELECT request_id, upper({_strip('ticker')}) AS ticker, {_strip('segment')} AS segment,
                round({_nan('dy_lag1')}, 6) AS dy_lag1, round({_nan('dy_lag2')}, 6) AS dy_lag2,
@@ -281,11 +304,18 @@ FINAL: dict[str, tuple[list[str], str]] = {
                round(dy, 6) AS dy, round(dy_lag1, 6) AS dy_lag1, round(dy_lag2, 6) AS dy_lag2, round(dy_lag3, 6) AS dy_lag3,
                round(pvp_lag1, 6) AS pvp_lag1, CAST(NULL AS DOUBLE) AS rate
         FROM snapshot"""),
-    "yield_stats": (["complete_segment"], """
-        SELECT ticker, avg(dy) AS dy_mean, coalesce(NULLIF(stddev_samp(dy), 0), 1.0) AS dy_std
-        FROM complete_segment
-        WHERE variant = 'full' AND segment IN (SELECT segment FROM segment_rules WHERE normalized)
-        GROUP BY ticker"""),
+    "yield_stats": (["stats"], "SELECT * FROM stats"),
+    "build_request_features": (["request_features"], """
+        SELECT request_id, normalized,
+               CASE WHEN normalized THEN (r1 - dy_mean) / dy_std ELSE r1 END AS dy_lag1,
+               CASE WHEN normalized THEN (r2 - dy_mean) / dy_std ELSE r2 END AS dy_lag2,
+               CASE WHEN normalized THEN (r3 - dy_mean) / dy_std ELSE r3 END AS dy_lag3,
+               pvp_lag1, rate, fund_type
+        FROM request_features"""),
+    "route_model": (["one_step_routes"], """
+        SELECT request_id, 'one_step' AS mode, model_key, route FROM one_step_routes
+        UNION ALL
+        SELECT request_id, 'series' AS mode, model_key, route FROM one_step_routes"""),
     "select_features": (["feature_spec"], "SELECT * FROM feature_spec"),
     "temporal_split": (["split"], """
         SELECT segment, variant, any_value(cut_day) AS cut_day, count(*) FILTER (WHERE split = 'train') AS train_rows,
@@ -361,13 +391,13 @@ FINAL: dict[str, tuple[list[str], str]] = {
 }
 
 
-def _chain(steps: list[str]) -> list[str]:
+def _chain(steps: list[str], known: dict[str, tuple[list[str], str]]) -> list[str]:
     order: list[str] = []
 
     def visit(name: str) -> None:
         if name in order:
             return
-        for dep in STEPS[name][0]:
+        for dep in known[name][0]:
             visit(dep)
         order.append(name)
 
@@ -376,17 +406,24 @@ def _chain(steps: list[str]) -> list[str]:
     return order
 
 
-def oracle_query(name: str) -> str:
-    steps, final = FINAL[name]
-    chain = _chain(steps)
-    if not chain:
-        return final.strip()
-    ctes = ",\n".join(f"{n} AS ({STEPS[n][1]}\n)" for n in chain)
+def compose(steps: list[str], final: str, extra: dict[str, tuple[list[str], str]] | None = None) -> str:
+    """The SQL of ``final`` preceded by the chain of named steps it needs (``extra`` adds
+    steps of its own)."""
+    known = {**STEPS, **(extra or {})}
+    chain = _chain(steps, known)
     body = final.strip()
+    if not chain:
+        return body
+    ctes = ",\n".join(f"{n} AS ({known[n][1]}\n)" for n in chain)
     if body.upper().startswith("WITH "):
         return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
 
 
+def oracle_query(name: str) -> str:
+    steps, final = FINAL[name]
+    return compose(steps, final)
+
+
 def oracle_queries() -> dict[str, str]:
     return {name: oracle_query(name) for name in FINAL}
