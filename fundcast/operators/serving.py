@@ -2,9 +2,9 @@
 and recursive forecasts.
 
 Requests are rows of a table, so one job answers any number of them. Model choice is a join
-against the catalogue; scoring runs once per model over that model's requests; the
-recursion of a multi-month forecast stays inside each row (twelve chained scoring steps in
-one lazy plan), so it needs no shuffle at all.
+against the catalogue; the routed requests are written once partitioned by model, and
+scoring runs once per model over that model's folder; the recursion of a multi-month
+forecast stays inside each row (twelve chained scoring steps), so it needs no shuffle.
 
 Models are *scorers*: objects with ``score(rows, out)`` that add a prediction column to rows
 carrying the named inputs ``dy_lag1..3``, ``pvp_lag1``, ``rate``, ``fund_type`` and
@@ -15,6 +15,7 @@ example a rule-based stand-in) can be passed in their place.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from fundcast.config import DEFAULT, Settings
 from fundcast.functions.dates import month_label
 from fundcast.functions.numbers import clean_number, yield_units
 from fundcast.functions.text import blank_to_null
+from fundcast.session import run_path
 
 REQUEST_COLUMNS = [
     "request_id", "ticker", "segment", "dy_lag1", "dy_lag2", "dy_lag3", "pvp",
@@ -227,77 +229,95 @@ class ForestScorer:
         return m.transform(vec).drop("_vec")
 
 
-def _score_by_model(rows: DataFrame, scorers: Mapping[str, object], keys: list[str], out: str) -> DataFrame | None:
-    parts = []
-    for k in keys:
-        s = scorers.get(k)
-        if s is None:
-            continue
-        parts.append(s.score(rows.where(F.col("model_key") == k), out))
-    if not parts:
-        return None
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    return res
+def stage_by_model(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, list[str]]:
+    """Write routed rows once, partitioned by ``model_key``, and read them back.
+
+    Every model then scans only its own folder (partition pruning), so the request
+    pipeline behind ``rows`` runs once however many models there are, and a lost executor
+    recomputes from this table rather than from the raw requests. Returns the staged rows
+    and the sorted model keys present (a short list: one value per model).
+    """
+    spark = rows.sparkSession
+    path = path or run_path(spark, "routed")
+    rows.write.partitionBy("model_key").parquet(path)
+    # The declared schema keeps model_key a string whatever its values look like.
+    staged = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    keys = sorted(r[0] for r in staged.select("model_key").where(F.col("model_key").isNotNull()).distinct().collect())
+    return staged, keys
 
 
-def _present_keys(rows: DataFrame) -> list[str]:
-    # One value per model: the short list of models that have requests.
-    return sorted(r[0] for r in rows.select("model_key").where(F.col("model_key").isNotNull()).distinct().collect())
+def _unscored(staged: DataFrame, scorers: Mapping[str, object]) -> DataFrame:
+    return staged.where(F.col("model_key").isNull() | ~F.col("model_key").isin(list(scorers.keys()) or [""]))
 
 
-def score_once(routed_features: DataFrame, scorers: Mapping[str, object]) -> DataFrame:
+def score_once(routed_features: DataFrame, scorers: Mapping[str, object], path: str | None = None) -> DataFrame:
     """Routed requests with ``dy_pred_raw``: the scored model's prediction on the raw scale.
 
     Requests whose model has no scorer get NULL.
     """
-    rows = normalised_lags(routed_features)
-    keys = _present_keys(rows)
-    scored = _score_by_model(rows, scorers, keys, "_p")
-    missing = rows.where(F.col("model_key").isNull() | ~F.col("model_key").isin(list(scorers.keys()) or [""]))
-    missing = missing.withColumn("_p", F.lit(None).cast("double"))
-    all_rows = missing if scored is None else scored.unionByName(missing)
-    return all_rows.withColumn("dy_pred_raw", denormalised("_p")).drop("_p")
-
-
-def forecast_recursive(routed_features: DataFrame, scorers: Mapping[str, object], settings: Settings = DEFAULT) -> DataFrame:
+    staged, keys = stage_by_model(normalised_lags(routed_features), path)
+    res = _unscored(staged, scorers).withColumn("_p", F.lit(None).cast("double"))
+    for k in keys:
+        s = scorers.get(k)
+        if s is not None:
+            res = s.score(staged.where(F.col("model_key") == k), "_p").unionByName(res)
+    return res.withColumn("dy_pred_raw", denormalised("_p")).drop("_p")
+
+
+def _recursive_steps(rows: DataFrame, scorer, steps: int) -> DataFrame:
+    """Adds ``_pred1.._predN`` and ``_stat1.._statN`` to rows of one model."""
+    for i in range(1, steps + 1):
+        rows = scorer.score(normalised_lags(rows), "_p")
+        raw = denormalised("_p")
+        bad = raw.isNull() | F.isnan(raw)
+        rows = rows.withColumns(
+            {
+                f"_pred{i}": F.when(bad, F.col("r1")).otherwise(raw),
+                f"_stat{i}": F.when(bad, F.lit("carried_forward")).otherwise(F.lit("ok")),
+            }
+        ).drop("_p")
+        rows = rows.withColumns({"r3": F.col("r2l"), "r2l": F.col("r1"), "r1": F.col(f"_pred{i}")})
+    return rows
+
+
+def forecast_recursive(
+    routed_features: DataFrame, scorers: Mapping[str, object], settings: Settings = DEFAULT, path: str | None = None
+) -> DataFrame:
     """One row per request and step 1..horizon_used with ``dy_pred_raw`` and ``status``.
 
     Each step z-scores the current raw lags, scores, de-normalises, and shifts the unrounded
     prediction into lag 1. A NULL or NaN prediction repeats the raw lag 1 with status
     'carried_forward'. Price ratio, rate and type stay constant. Steps beyond a request's
-    horizon are computed but not returned, which keeps one plan per model.
+    horizon are computed but not returned.
+
+    The routed rows are staged by model; each model's twelve chained steps run as their own
+    small job over its own folder and write their own result folder, so no plan grows with
+    the number of models and the steps need no shuffle.
     """
+    spark = routed_features.sparkSession
     steps = settings.max_horizon
-    keys = _present_keys(routed_features)
-    parts = []
-    for k in keys:
-        s = scorers.get(k)
-        if s is None:
-            continue
-        rows = routed_features.where(F.col("model_key") == k)
-        for i in range(1, steps + 1):
-            rows = s.score(normalised_lags(rows), "_p")
-            raw = denormalised("_p")
-            bad = raw.isNull() | F.isnan(raw)
-            rows = rows.withColumns(
-                {
-                    f"_pred{i}": F.when(bad, F.col("r1")).otherwise(raw),
-                    f"_stat{i}": F.when(bad, F.lit("carried_forward")).otherwise(F.lit("ok")),
-                }
-            ).drop("_p")
-            rows = rows.withColumns({"r3": F.col("r2l"), "r2l": F.col("r1"), "r1": F.col(f"_pred{i}")})
-        parts.append(rows)
-    missing = routed_features.where(F.col("model_key").isNull() | ~F.col("model_key").isin(list(scorers.keys()) or [""]))
-    missing = missing.withColumns(
+    path = path or run_path(spark, "series")
+    staged, keys = stage_by_model(routed_features, f"{path}/routed")
+    cols = ["request_id", "model_key", "horizon_used"] + [f"_pred{i}" for i in range(1, steps + 1)] + [f"_stat{i}" for i in range(1, steps + 1)]
+    scored_keys = [k for k in keys if scorers.get(k) is not None]
+
+    def run(job: tuple[int, str]) -> str:
+        i, k = job
+        out = f"{path}/steps/model={i}"
+        _recursive_steps(staged.where(F.col("model_key") == k), scorers[k], steps).select(*cols).write.parquet(out)
+        return out
+
+    # Each model's job is small and distributed; a few run at once to keep the cluster busy.
+    workers = max(1, min(len(scored_keys), spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        outputs = list(pool.map(run, enumerate(scored_keys)))
+    missing = _unscored(staged, scorers).withColumns(
         {**{f"_pred{i}": F.lit(None).cast("double") for i in range(1, steps + 1)},
          **{f"_stat{i}": F.lit("no_model") for i in range(1, steps + 1)}}
-    )
-    cols = ["request_id", "model_key", "horizon_used"] + [f"_pred{i}" for i in range(1, steps + 1)] + [f"_stat{i}" for i in range(1, steps + 1)]
-    res = missing.select(*cols)
-    for p in parts:
-        res = p.select(*cols).unionByName(res)
+    ).select(*cols)
+    res = missing
+    if outputs:
+        res = spark.read.schema(missing.schema).parquet(*outputs).select(*cols).unionByName(missing)
     arr = F.array(*[F.struct(F.lit(i).alias("step"), F.col(f"_pred{i}").alias("p"), F.col(f"_stat{i}").alias("s")) for i in range(1, steps + 1)])
     return (
         res.select("request_id", "model_key", "horizon_used", F.explode(arr).alias("_x"))

@@ -297,9 +297,10 @@ def ensure_store(spark: SparkSession, folder: str, settings: Settings = DEFAULT)
     if cached is not None:
         return cached
     state = read_state(spark, path)
+    fitted = None
     if state is None or state != ("complete", fp):
-        retrain_store(spark, folder, settings, path)
-    store = load_model_store(spark, path)
+        fitted = retrain_store(spark, folder, settings, path).store.models
+    store = load_model_store(spark, path, models=fitted)
     _LOADED[key] = store
     return store
 

@@ -14,6 +14,7 @@ says 'complete', so a run that dies halfway is never served.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.regression import RandomForestRegressionModel
@@ -50,19 +51,32 @@ def read_state(spark: SparkSession, path: str) -> tuple[str, str] | None:
     return (rows[0].state, rows[0].fingerprint) if rows else None
 
 
+def _io_workers(n: int) -> int:
+    return max(1, min(16, n))
+
+
 def save_model_store(store: ModelStore, path: str, fingerprint: str = "") -> None:
     spark = store.catalog.sparkSession
     _write_state(spark, path, "writing", fingerprint)
     for name in _PARTS:
         getattr(store, name).coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
-    for key, model in store.models.items():
+
+    def save(item) -> None:
+        key, model = item
         model.write().overwrite().save(f"{path}/models/{key}")
+
+    # Each model is a few small Spark jobs; running them side by side hides their latency.
+    with ThreadPoolExecutor(max_workers=_io_workers(len(store.models))) as pool:
+        list(pool.map(save, store.models.items()))
     _write_state(spark, path, "complete", fingerprint)
 
 
-def load_model_store(spark: SparkSession, path: str, require_models: bool = False) -> ModelStore:
+def load_model_store(spark: SparkSession, path: str, require_models: bool = False, models: dict | None = None) -> ModelStore:
     """Load a complete store. The catalogue is required; other parts may be missing and then
-    load as empty tables, and a model whose folder is missing is left out."""
+    load as empty tables, and a model whose folder is missing is left out.
+
+    ``models`` (fitted forests already in memory, as right after training) are used as they
+    are instead of being read back from their folders."""
     state = read_state(spark, path)
     if state is None or state[0] != "complete":
         raise FileNotFoundError(f"no complete model store at {path}")
@@ -75,13 +89,22 @@ def load_model_store(spark: SparkSession, path: str, require_models: bool = Fals
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             parts[name] = None
-    models = {}
-    for row in catalog.select("model_key").distinct().collect():
+    keys = [row.model_key for row in catalog.select("model_key").distinct().collect()]
+    known = models or {}
+
+    def load(key: str):
+        if key in known:
+            return known[key]
         try:
-            models[row.model_key] = RandomForestRegressionModel.load(f"{path}/models/{row.model_key}")
+            return RandomForestRegressionModel.load(f"{path}/models/{key}")
         except Exception:
             if require_models:
                 raise
+            return None
+
+    with ThreadPoolExecutor(max_workers=_io_workers(len(keys))) as pool:
+        loaded = list(pool.map(load, keys))
+    models = {k: m for k, m in zip(keys, loaded) if m is not None}
 
     def empty(schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
