@@ -26,6 +26,7 @@ from fundcast.functions.dates import month_label
 from fundcast.functions.numbers import clean_number, yield_units
 from fundcast.functions.text import blank_to_null
 from fundcast.session import run_path
+from fundcast.sources.staging import stage_partitioned
 
 REQUEST_COLUMNS = [
     "request_id", "ticker", "segment", "dy_lag1", "dy_lag2", "dy_lag3", "pvp",
@@ -237,11 +238,7 @@ def stage_by_model(rows: DataFrame, path: str | None = None) -> tuple[DataFrame,
     recomputes from this table rather than from the raw requests. Returns the staged rows
     and the sorted model keys present (a short list: one value per model).
     """
-    spark = rows.sparkSession
-    path = path or run_path(spark, "routed")
-    rows.write.partitionBy("model_key").parquet(path)
-    # The declared schema keeps model_key a string whatever its values look like.
-    staged = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    staged = stage_partitioned(rows, ["model_key"], ["request_id"], "routed", path)
     keys = sorted(r[0] for r in staged.select("model_key").where(F.col("model_key").isNotNull()).distinct().collect())
     return staged, keys
 

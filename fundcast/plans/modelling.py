@@ -19,6 +19,7 @@ from fundcast.operators import features as feat
 from fundcast.operators import training as tr
 from fundcast.plans.stages import Stages
 from fundcast.session import input_fingerprint, work_path
+from fundcast.sources.staging import stage_partitioned
 from fundcast.sources.model_store import ModelStore, load_model_store, read_state, save_model_store
 from fundcast.sources.tables import table_path
 
@@ -68,10 +69,14 @@ def fit_grouped(
     medians = tr.impute_medians(train, spec, by, method=method, rank_error=settings.median_rank_error)
     categories = tr.one_hot_categories(train, spec, by)
     inputs = tr.model_inputs(spec, medians, categories, by).checkpoint(eager=True)
-    assembled = (
-        tr.assemble_features(rows, inputs, by)
-        .select(*by, *carry, "ticker", "month", F.col(role).alias("role"), "features", F.col(label).alias("label"))
-        .checkpoint(eager=True)
+    # Written partitioned by group, so each fit and each scoring pass reads only its group.
+    assembled = stage_partitioned(
+        tr.assemble_features(rows, inputs, by).select(
+            *by, *carry, "ticker", "month", F.col(role).alias("role"), "features", F.col(label).alias("label")
+        ),
+        by,
+        ["ticker", "month"],
+        "assembled",
     )
     sizes = {
         tuple(r[c] for c in by): r["_n"]
