@@ -75,13 +75,15 @@ def _metrics(store: ModelStore) -> DataFrame:
     return sv.model_metrics(store.catalog)
 
 
-def predict_next(serving: Serving, scorers: dict | None = None) -> DataFrame:
-    """One row per request: refused ones with their reason, accepted ones scored one step."""
+def predict_next(serving: Serving, scorers: dict | None = None, staging: str | None = None) -> DataFrame:
+    """One row per request: refused ones with their reason, accepted ones scored one step.
+
+    ``staging`` names the folder for the routed requests (a fresh run folder by default)."""
     s = serving.settings
     scorers = scorers_from_store(serving.store) if scorers is None else scorers
     validated = serving.validated()
     routed = serving.routed("one_step", sv.accepted(validated))
-    scored = sv.score_once(routed, scorers)
+    scored = sv.score_once(routed, scorers, staging)
     scored = sv.with_units(scored).select(
         "request_id", "model_key", "dy_pred", "pct_month", "pct_year",
         F.when(F.col("model_key").isNull() | F.col("dy_pred_raw").isNull(), F.lit("no_model")).otherwise(F.lit("ok")).alias("_status"),

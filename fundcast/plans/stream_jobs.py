@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundcast.config import DEFAULT, Settings
 from fundcast.plans import modelling
 from fundcast.plans.serving_jobs import Serving, predict_next, scorers_from_store
-from fundcast.session import run_path
+from fundcast.session import remove_own_folder, run_path
 from fundcast.streaming import jobs
 
 
@@ -32,8 +32,19 @@ def stream_forecast_requests(
     table_path = table_path or run_path(spark, "predictions")
     checkpoint = checkpoint or table_path + "_checkpoint"
 
+    # Each micro-batch stages its routed requests in a folder of its own, removed once the
+    # batch's predictions are written (batches run one at a time).
+    staging: list[str] = []
+
     def score(batch: DataFrame) -> DataFrame:
-        return predict_next(Serving(spark, folder, settings, store=store, requests=batch), scorers)
+        staging.append(run_path(spark, "stream_staging"))
+        return predict_next(Serving(spark, folder, settings, store=store, requests=batch), scorers, staging[-1])
+
+    def written() -> None:
+        while staging:
+            remove_own_folder(spark, staging.pop())
 
-    jobs.score_requests_stream(spark, jobs.landing_files(folder, "forecast_requests"), table_path, checkpoint, score)
+    jobs.score_requests_stream(
+        spark, jobs.landing_files(folder, "forecast_requests"), table_path, checkpoint, score, after_write=written
+    )
     return jobs.read_predictions(spark, table_path)

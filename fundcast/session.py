@@ -53,3 +53,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str], extra: dict | None
     )
     payload = json.dumps([[r.path, r.length, r.mtime] for r in listing] + [extra or {}], sort_keys=True, default=str)
     return hashlib.sha256(payload.encode()).hexdigest()[:20]
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created itself in this run (never a
+    folder named by an argument, a setting or the data), through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -58,13 +58,17 @@ def score_requests_stream(
     score_batch,
     max_files: int | None = None,
     available_now: bool = True,
+    after_write=None,
 ):
     """Score landed request files with ``score_batch(requests_df) -> predictions_df`` and
-    append the predictions under ``table_path/batch=<id>``."""
+    append the predictions under ``table_path/batch=<id>``; ``after_write()`` (if given)
+    runs once each batch's predictions are written."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = score_batch(batch)
         out.write.mode("overwrite").parquet(f"{table_path}/batch={int(batch_id)}")
+        if after_write is not None:
+            after_write()
 
     stream = _source(spark, landing, "forecast_requests", max_files)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -129,3 +129,19 @@ def test_calendar_rolls_over_year(spark):
     df = spark.createDataFrame([(1, 13)], "request_id long, horizon_used int")
     months = [r.label for r in sv.forecast_calendar(df).orderBy("step").collect()]
     assert months[0] == "2025-01" and months[11] == "2025-12" and months[12] == "2026-01"
+
+
+def test_stream_scoring_matches_batch_and_cleans_staging(spark, folder, store, scratch):
+    import os
+
+    from fundcast.session import work_path
+
+    runs = work_path(spark, "runs")
+    staged_before = {d for d in os.listdir(runs)} if os.path.isdir(runs) else set()
+    table, ckpt = f"{scratch}/preds", f"{scratch}/preds_ckpt"
+    streamed = stream_jobs.stream_forecast_requests(spark, folder, table, ckpt)
+    batch = serving_jobs.predict_next_month(spark, folder)
+    cols = batch.columns
+    assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.collect()))
+    left = {d for d in os.listdir(runs) if os.path.isdir(os.path.join(runs, d, "stream_staging"))} - staged_before
+    assert not left
