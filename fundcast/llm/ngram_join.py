@@ -23,19 +23,16 @@ from pyspark.sql import functions as F
 
 from fundcast.llm.components import connected_components
 from fundcast.llm.packed import bucket_count, bucket_of, from_low_bytes, low_bytes, parts, squeeze, unsqueeze
-from fundcast.llm.tables import Written, written
+from fundcast.llm.set_join import SIMILARITY, similar_sets
+from fundcast.llm.tables import written
 from fundcast.llm.words import SPACED, SequenceHash, Words, mix, split_words, text_blocks
 
 SHINGLE_WORDS = 5
-#: Similarity in percent.
-SIMILARITY = 75
 #: The longest extension of a prefix that is tried.
 MAX_SHARED = 8
 #: Bytes of a shingle's hash besides its bucket: two different shingles of a bucket are taken for
 #: one with a chance of 2**-40, at any size of the corpus.
 _TOKEN_BYTES = 5
-#: Rounds in which groups are compared with one member before the pairs left over are listed.
-_LEADER_ROUNDS = 2
 
 
 def _shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -70,8 +67,8 @@ def shingle_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def _shared_shingles(docs: DataFrame, buckets: int) -> DataFrame:
-    """A row for every distinct shingle set that can link with another one: ``print``, its size
-    ``n``, its shared shingles from rare to common, the length of its prefix and its ``l``."""
+    """A row for every distinct shingle set that can link with another one, as
+    :func:`~fundcast.llm.set_join.similar_sets` takes it; ``id`` is the fingerprint."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()  # copies within a task are sent once
@@ -132,11 +129,11 @@ def _shared_shingles(docs: DataFrame, buckets: int) -> DataFrame:
             mine = slice(first[i], last[i])
             prefix, shared = _prefix(rarity[mine], int(last[i] - first[i] - least[i]))
             out.append((int(own[first[i]].view(np.int64)), int(n[i]), prefix, shared, token[mine].view(np.int64)))
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())))], ["print", "n", "prefix", "shared", "tokens"])
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())))], ["id", "n", "prefix", "shared", "tokens"])
 
     sent = docs.select("text").mapInArrow(send, "bucket int, items long, tokens binary, prints binary, sizes binary")
     counted = sent.groupBy("bucket").applyInArrow(count, "part int, bucket int, items long, tokens binary, prints binary, sizes binary, rarity binary")
-    return counted.groupBy("part").applyInArrow(gather, "print long, n long, prefix int, shared int, tokens array<long>")
+    return counted.groupBy("part").applyInArrow(gather, "id long, n long, prefix int, shared int, tokens array<long>")
 
 
 def _prefix(rarity: np.ndarray, spare: int) -> tuple[int, int]:
@@ -152,36 +149,6 @@ def _prefix(rarity: np.ndarray, spare: int) -> tuple[int, int]:
     return spare + best + 1, best + 1
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of the candidate pairs ``(a, b)``, those whose sets are similar enough."""
-    a, b = (sets.select(F.col("print").alias(x), F.col("n").alias(f"n_{x}"), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
-    both = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    similar = 100 * both >= SIMILARITY * (F.col("n_a") + F.col("n_b") - both)
-    return pairs.join(a, "a").join(b, "b").where(similar).select("a", "b")
-
-
-def _similar_sizes(a: str, b: str):
-    return (100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b))
-
-
-def _leader_pairs(posts: DataFrame, seed: int) -> DataFrame:
-    """Each document with the group leader with which it shares most prefix shingles. Leaders
-    are the first of a shingle's documents in a random order that all shingles share."""
-    first = F.min(F.struct(F.xxhash64("print", F.lit(seed)).alias("at"), "print", "n", "root")).alias("leader")
-    leaders = posts.groupBy("token").agg(first).select("token", "leader.*").toDF("token", "at", "b", "n_b", "root_b")
-    met = posts.join(leaders, "token").where((F.col("root") != F.col("root_b")) & _similar_sizes("n", "n_b"))
-    counted = met.groupBy(F.col("print").alias("a"), "b").agg(F.count("*").alias("common"))
-    return counted.groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
-
-
-def _all_pairs(posts: DataFrame) -> DataFrame:
-    """Candidate pairs of different components that share as many prefix shingles as they must."""
-    left, right = (posts.select("token", *[F.col(c).alias(f"{c}_{x}") for c in ("print", "n", "shared", "root")]) for x in "ab")
-    met = left.join(right, "token").where((F.col("print_a") < F.col("print_b")) & (F.col("root_a") != F.col("root_b")) & _similar_sizes("n_a", "n_b"))
-    counted = met.groupBy(F.col("print_a").alias("a"), F.col("print_b").alias("b")).agg(F.count("*").alias("common"), F.first(F.least("shared_a", "shared_b")).alias("least"))
-    return counted.where("common >= least").select("a", "b")
-
-
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """A row for every row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -192,25 +159,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     prints = written(shingle_fingerprints(docs), "fingerprints")
     total = prints.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     sets = written(_shared_shingles(docs, bucket_count(total, docs)), "shingle-sets")
-    posts = sets.select("print", "n", "shared", F.explode(F.slice("tokens", F.lit(1), F.col("prefix"))).alias("token"), F.col("print").alias("root"))
-    links, state = None, None
-    for step in range(_LEADER_ROUNDS + 1):
-        pairs = _leader_pairs(posts, step) if step < _LEADER_ROUNDS else _all_pairs(posts)
-        found = written(_verified(pairs, sets), "links")
-        links = found if links is None else links.union(found)
-        if step < _LEADER_ROUNDS:
-            # Only shingles whose documents are in several components can still link any.
-            roots = connected_components(links)
-            named = posts.drop("root").join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-            open_tokens = named.groupBy("token").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("token")
-            after = Written(named.join(open_tokens, "token", "left_semi"), "postings")
-            if state:
-                state.drop()
-            posts, state = after.rows, after
     # Sets are named by their smallest document, so that components are, too.
     names = written(prints.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("name")), "names")
     a, b = (names.select(F.col("print").alias(x), F.col("name").alias(f"name_{x}")) for x in "ab")
-    roots = connected_components(links.join(a, "a").join(b, "b").select("name_a", "name_b"))
+    roots = connected_components(similar_sets(sets).join(a, "a").join(b, "b").select("name_a", "name_b"))
     groups = names.join(roots, F.col("name") == F.col("node"), "left").select("print", F.coalesce("root", "name").alias("group"))
     own = prints.join(groups, "print", "left")
     return own.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are split and hashed together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 _SEGMENT = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
