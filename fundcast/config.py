@@ -42,8 +42,6 @@ class Settings:
     feature_fraction: float = 0.7
     seed: int = 42
     algorithm: str = "Random Forest"
-    # Groups with more training rows than this use approximate medians.
-    exact_median_max_rows: int = 5_000_000
     # Largest per-fund or per-group table that joins broadcast (checked by counting it).
     broadcast_max_rows: int = 2_000_000
     # Rows per partition when fitting one forest.

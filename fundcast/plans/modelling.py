@@ -23,6 +23,8 @@ from fundcast.sources.staging import stage_partitioned
 from fundcast.sources.model_store import ModelStore, load_model_store, read_state, save_model_store
 from fundcast.sources.tables import table_path
 
+#: Part of a store's fingerprint: raise it when training gives other models for the same inputs.
+STORE_VERSION = 2
 GROUP = ["segment", "variant"]
 POOLED = "pooled"
 TRAINING_TABLES = [
@@ -36,12 +38,6 @@ CATALOG_COLUMNS = [
 ]
 
 
-def median_method(rows: DataFrame, by: list[str], settings: Settings) -> str:
-    """'exact' while every group is small enough for an exact median, else 'approx'."""
-    largest = rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    return "exact" if largest <= settings.exact_median_max_rows else "approx"
-
-
 @dataclass
 class GroupFits:
     inputs: DataFrame  # by + num_cols, cat_cols, used_num, medians, cat_specs
@@ -65,8 +61,7 @@ def fit_grouped(
     ``carry`` names extra columns kept beside the features for later reporting.
     """
     train = rows.where(F.col(role) == "train")
-    method = median_method(train, by, settings)
-    medians = tr.impute_medians(train, spec, by, method=method, rank_error=settings.median_rank_error)
+    medians = tr.impute_medians(train, spec, by)
     categories = tr.one_hot_categories(train, spec, by)
     inputs = tr.model_inputs(spec, medians, categories, by).checkpoint(eager=True)
     # Written partitioned by group, so each fit and each scoring pass reads only its group.
@@ -276,7 +271,7 @@ def train_all(stages: Stages, with_cv: bool = True) -> TrainingRun:
 
 
 def store_fingerprint(spark: SparkSession, folder: str, settings: Settings) -> str:
-    return input_fingerprint(spark, [table_path(folder, t) for t in TRAINING_TABLES], {"settings": repr(settings)})
+    return input_fingerprint(spark, [table_path(folder, t) for t in TRAINING_TABLES], {"settings": repr(settings), "version": STORE_VERSION})
 
 
 def default_store_path(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> tuple[str, str]:

@@ -19,7 +19,7 @@ def stream_history_ingest(spark: SparkSession, folder: str, table_path: str | No
     """
     table_path = table_path or run_path(spark, "observations")
     checkpoint = checkpoint or table_path + "_checkpoint"
-    jobs.ingest_history(spark, jobs.landing_files(folder, "indicator_history"), table_path, checkpoint)
+    jobs.ingest_history(spark, jobs.landing_files(spark, folder, "indicator_history"), table_path, checkpoint)
     return jobs.read_observations(spark, table_path)
 
 
@@ -45,6 +45,6 @@ def stream_forecast_requests(
             remove_own_folder(spark, staging.pop())
 
     jobs.score_requests_stream(
-        spark, jobs.landing_files(folder, "forecast_requests"), table_path, checkpoint, score, after_write=written
+        spark, jobs.landing_files(spark, folder, "forecast_requests"), table_path, checkpoint, score, after_write=written
     )
     return jobs.read_predictions(spark, table_path)

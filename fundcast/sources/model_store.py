@@ -97,8 +97,9 @@ def load_model_store(spark: SparkSession, path: str, require_models: bool = Fals
             return known[key]
         try:
             return RandomForestRegressionModel.load(f"{path}/models/{key}")
-        except Exception:
-            if require_models:
+        except Exception as exc:  # only a missing folder may be left out
+            missing = any(m in str(exc) for m in ("PATH_NOT_FOUND", "does not exist", "Input path"))
+            if require_models or not missing:
                 raise
             return None
 

@@ -82,10 +82,10 @@ def read_predictions(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).drop("batch")
 
 
-def landing_files(folder: str, table: str) -> tuple[str, str]:
-    """(folder, file-name filter) of a table landed as ``<table>.parquet`` files in a folder.
-
-    A table landed as a folder of its own files is read with ``(table_folder, None)``.
-    """
-    return folder.rstrip("/"), f"{table}.parquet"
-
+def landing_files(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
+    """Folder and file-name filter of a landed table: ``<table>.parquet`` is one file, or a folder
+    whose part files are all read."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (path, None) if files.getFileStatus(target).isDirectory() else (folder.rstrip("/"), f"{table}.parquet")
