@@ -23,7 +23,7 @@ SIMILARITY = 75
 #: no token of its own, and a passage with little around it is the smallest of its group. After that,
 #: components and their sets take turns at random.
 _LEADERS = (("alone", "n"), ("n", "alone"))
-#: Rounds go on while one connects so large a part of the sets that are left.
+#: Rounds go on while one connects so large a part of the components that are left.
 _WORTHWHILE = 0.05
 
 
@@ -93,7 +93,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     with leaders connects nothing more.
     """
     state, links, step = Written(_open_postings(_postings(sets)), "postings"), [], 0
-    few = state.rows.count()
+    few, apart = state.rows.count(), None
     while _pairs_left(state.rows) > few:
         links.append(written(_verified(_leader_pairs(state.rows, step), sets), "links"))
         roots = connected_components(reduce(DataFrame.union, links)).withColumnRenamed("root", "known")
@@ -101,7 +101,8 @@ def similar_sets(sets: DataFrame) -> DataFrame:
         after = Written(_open_postings(named.select(*state.rows.columns)), "postings")
         state.drop()
         state, step = after, step + 1
-        if step > len(_LEADERS) and links[-1].count() < _WORTHWHILE * state.rows.select("id").distinct().count():
+        before, apart = apart, state.rows.select("root").distinct().count()
+        if step > len(_LEADERS) and before - apart < _WORTHWHILE * before:
             break
     links.append(written(_verified(_all_pairs(state.rows), sets), "links"))
     state.drop()
