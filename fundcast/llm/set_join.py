@@ -23,6 +23,9 @@ SIMILARITY = 75
 #: no token of its own, and a passage with little around it is the smallest of its group. After that,
 #: components and their sets take turns at random.
 _LEADERS = (("alone", "n"), ("n", "alone"))
+#: Pairs are listed once there are no more of them for each posting of the first round: checking so
+#: many costs less than another round.
+_PAIRS_PER_POSTING = 8
 #: Rounds go on while one connects so large a part of the components that are left.
 _WORTHWHILE = 0.05
 
@@ -89,11 +92,11 @@ def _pairs_left(posts: DataFrame) -> int:
 def similar_sets(sets: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of similar sets that connect every set with all it is similar to.
 
-    Pairs are listed once there are no more of them than there were postings, or when comparing
-    with leaders connects nothing more.
+    Pairs are listed once there are only a few of them for each posting, or when comparing with
+    leaders connects nothing more.
     """
     state, links, step = Written(_open_postings(_postings(sets)), "postings"), [], 0
-    few, apart = state.rows.count(), None
+    few, apart = _PAIRS_PER_POSTING * state.rows.count(), None
     while _pairs_left(state.rows) > few:
         links.append(written(_verified(_leader_pairs(state.rows, step), sets), "links"))
         roots = connected_components(reduce(DataFrame.union, links)).withColumnRenamed("root", "known")
