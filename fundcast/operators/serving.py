@@ -100,7 +100,7 @@ def flag_untrained(sanitized: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def route_model(accepted_requests: DataFrame, catalog: DataFrame, mode: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Adds ``model_key`` and ``route`` for mode 'one_step' or 'series'.
+    """Adds ``model_key``, ``model_id`` and ``route`` for mode 'one_step' or 'series'.
 
     one_step tries the (segment, variant) model, then (segment, 'full'), then the pooled
     model; series first tries the requested algorithm (NULL means the default one) for
@@ -111,8 +111,9 @@ def route_model(accepted_requests: DataFrame, catalog: DataFrame, mode: str, set
         "_algorithm", F.coalesce(F.col("algorithm"), F.lit(settings.algorithm))
     )
     seg = catalog.where(F.col("segment").isNotNull())
-    best = seg.where(F.col("is_best")).groupBy("segment", "variant").agg(F.min("model_key").alias("_key"))
-    by_algo = seg.groupBy("segment", "variant", "algorithm").agg(F.min("model_key").alias("_key"))
+    model = F.struct("model_key", "model_id")
+    best = seg.where(F.col("is_best")).groupBy("segment", "variant").agg(F.min(model).alias("_key"))
+    by_algo = seg.groupBy("segment", "variant", "algorithm").agg(F.min(model).alias("_key"))
     # The catalogue holds one row per model, so asking whether it has a pooled model is cheap.
     has_pooled = catalog.where(F.col("model_key") == "pooled").limit(1).count() > 0
 
@@ -134,11 +135,11 @@ def route_model(accepted_requests: DataFrame, catalog: DataFrame, mode: str, set
     options = [("_k_sv", "segment_variant"), ("_k_sf", "segment_full")]
     if mode == "series":
         options = [("_k_algo", "segment_variant")] + options
-    key = F.coalesce(*[F.col(c) for c, _ in options], F.when(F.col("_pooled"), F.lit("pooled")))
+    key = F.coalesce(*[F.col(c) for c, _ in options], F.when(F.col("_pooled"), F.struct(F.lit("pooled").alias("model_key"), F.lit("pooled").alias("model_id"))))
     route = F.lit("no_model")
     for c, name in reversed(options + [("_pooled", "pooled")]):
         route = F.when(F.col(c).isNotNull(), F.lit(name)).otherwise(route)
-    return req.withColumn("model_key", key).withColumn("route", route).drop(
+    return req.withColumns({"model_key": key["model_key"], "model_id": key["model_id"], "route": route}).drop(
         "_variant", "_algorithm", "_full", "_k_sv", "_k_sf", "_k_algo", "_pooled"
     )
 
@@ -231,20 +232,20 @@ class ForestScorer:
 
 
 def stage_by_model(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, list[str]]:
-    """Write routed rows once, partitioned by ``model_key``, and read them back.
+    """Write routed rows once, partitioned by ``model_id``, and read them back.
 
     Every model then scans only its own folder (partition pruning), so the request
     pipeline behind ``rows`` runs once however many models there are, and a lost executor
     recomputes from this table rather than from the raw requests. Returns the staged rows
-    and the sorted model keys present (a short list: one value per model).
+    and the sorted identities of the models present (a short list: one value per model).
     """
-    staged = stage_partitioned(rows, ["model_key"], ["request_id"], "routed", path)
-    keys = sorted(r[0] for r in staged.select("model_key").where(F.col("model_key").isNotNull()).distinct().collect())
+    staged = stage_partitioned(rows, ["model_id"], ["request_id"], "routed", path)
+    keys = sorted(r[0] for r in staged.select("model_id").where(F.col("model_id").isNotNull()).distinct().collect())
     return staged, keys
 
 
 def _unscored(staged: DataFrame, scorers: Mapping[str, object]) -> DataFrame:
-    return staged.where(F.col("model_key").isNull() | ~F.col("model_key").isin(list(scorers.keys()) or [""]))
+    return staged.where(F.col("model_id").isNull() | ~F.col("model_id").isin(list(scorers.keys()) or [""]))
 
 
 def score_once(routed_features: DataFrame, scorers: Mapping[str, object], path: str | None = None) -> DataFrame:
@@ -257,7 +258,7 @@ def score_once(routed_features: DataFrame, scorers: Mapping[str, object], path:
     for k in keys:
         s = scorers.get(k)
         if s is not None:
-            res = s.score(staged.where(F.col("model_key") == k), "_p").unionByName(res)
+            res = s.score(staged.where(F.col("model_id") == k), "_p").unionByName(res)
     return res.withColumn("dy_pred_raw", denormalised("_p")).drop("_p")
 
 
@@ -295,13 +296,13 @@ def forecast_recursive(
     steps = settings.max_horizon
     path = path or run_path(spark, "series")
     staged, keys = stage_by_model(routed_features, f"{path}/routed")
-    cols = ["request_id", "model_key", "horizon_used"] + [f"_pred{i}" for i in range(1, steps + 1)] + [f"_stat{i}" for i in range(1, steps + 1)]
+    cols = ["request_id", "model_key", "model_id", "horizon_used"] + [f"_pred{i}" for i in range(1, steps + 1)] + [f"_stat{i}" for i in range(1, steps + 1)]
     scored_keys = [k for k in keys if scorers.get(k) is not None]
 
     def run(job: tuple[int, str]) -> str:
         i, k = job
         out = f"{path}/steps/model={i}"
-        _recursive_steps(staged.where(F.col("model_key") == k), scorers[k], steps).select(*cols).write.parquet(out)
+        _recursive_steps(staged.where(F.col("model_id") == k), scorers[k], steps).select(*cols).write.parquet(out)
         return out
 
     # Each model's job is small and distributed; a few run at once to keep the cluster busy.
@@ -317,12 +318,13 @@ def forecast_recursive(
         res = spark.read.schema(missing.schema).parquet(*outputs).select(*cols).unionByName(missing)
     arr = F.array(*[F.struct(F.lit(i).alias("step"), F.col(f"_pred{i}").alias("p"), F.col(f"_stat{i}").alias("s")) for i in range(1, steps + 1)])
     return (
-        res.select("request_id", "model_key", "horizon_used", F.explode(arr).alias("_x"))
+        res.select("request_id", "model_key", "model_id", "horizon_used", F.explode(arr).alias("_x"))
         .where(F.col("_x.step") <= F.col("horizon_used"))
         .select(
             "request_id",
             F.col("_x.step").cast("int").alias("step"),
             "model_key",
+            "model_id",
             F.col("_x.s").alias("status"),
             F.col("_x.p").alias("dy_pred_raw"),
         )
@@ -347,9 +349,5 @@ def forecast_calendar(accepted_requests: DataFrame, settings: Settings = DEFAULT
 
 
 def model_metrics(catalog: DataFrame) -> DataFrame:
-    """r2, mape and cv_r2 per model key (NULL for the pooled model, which has no test set)."""
-    return catalog.groupBy("model_key").agg(
-        F.first("r2", ignorenulls=True).alias("r2"),
-        F.first("mape", ignorenulls=True).alias("mape"),
-        F.first("cv_r2", ignorenulls=True).alias("cv_r2"),
-    )
+    """r2, mape and cv_r2 of each model (NULL for the pooled model, which has no test set)."""
+    return catalog.select("model_id", "r2", "mape", "cv_r2")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast.config import DEFAULT, Settings
+from fundcast.functions.keys import model_id
 from fundcast.functions.keys import model_key as model_key_expr
 from fundcast.operators import features as feat
 from fundcast.operators import reports
@@ -98,8 +99,8 @@ def load_model_store(spark: SparkSession, folder: str) -> DataFrame:
     path, _ = modelling.default_store_path(spark, folder)
     _store(spark, folder)
     store = load_store(spark, path)
-    loaded = spark.createDataFrame([(k,) for k in sorted(store.models)], "model_key string").withColumn("loaded", F.lit(True))
-    return store.catalog.select("model_key", "segment", "variant", "algorithm").join(F.broadcast(loaded), "model_key", "left").select(
+    loaded = spark.createDataFrame([(k,) for k in sorted(store.models)], "model_id string").withColumn("loaded", F.lit(True))
+    return store.catalog.select("model_id", "model_key", "segment", "variant", "algorithm").join(F.broadcast(loaded), "model_id", "left").select(
         "model_key", "segment", "variant", "algorithm", F.coalesce("loaded", F.lit(False)).alias("loaded")
     )
 
@@ -181,9 +182,9 @@ def compare_strategies(stages, store, scorers: dict, settings: Settings = DEFAUL
     pooled_z = tr.regression_metrics(zscored, ["segment"], label="_raw", rounded=False)
 
     test = stages.split.where((F.col("variant") == settings.full_variant) & (F.col("split") == "test"))
-    test = test.withColumn("model_key", model_key_expr("segment", "variant"))
-    keys = sorted(r[0] for r in test.select("model_key").distinct().collect())
-    parts = [scorers[k].score(test.where(F.col("model_key") == k), "prediction") for k in keys if k in scorers]
+    test = test.withColumn("model_id", model_id("segment", "variant", F.lit(settings.algorithm)))
+    keys = sorted(r[0] for r in test.select("model_id").distinct().collect())
+    parts = [scorers[k].score(test.where(F.col("model_id") == k), "prediction") for k in keys if k in scorers]
     if parts:
         scored = parts[0]
         for p in parts[1:]:

@@ -14,23 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast.config import DEFAULT, Settings
-from fundcast.functions.keys import model_key, model_key_text
+from fundcast.functions.keys import model_id, model_id_text, model_key
 from fundcast.operators import features as feat
 from fundcast.operators import training as tr
-from fundcast.plans.stages import Stages
-from fundcast.session import input_fingerprint, work_path
+from fundcast.plans.stages import Stages, stage_inputs
+from fundcast.session import work_path
 from fundcast.sources.staging import stage_partitioned
 from fundcast.sources.model_store import ModelStore, load_model_store, read_state, save_model_store
-from fundcast.sources.tables import table_path
 
 #: Part of a store's fingerprint: raise it when training gives other models for the same inputs.
-STORE_VERSION = 2
+STORE_VERSION = 3
 GROUP = ["segment", "variant"]
 POOLED = "pooled"
-TRAINING_TABLES = [
-    "fund_registry", "indicator_history", "rate_readings", "denied_funds",
-    "label_overrides", "label_synonyms", "segment_rules",
-]
 
 CATALOG_COLUMNS = [
     "segment", "variant", "algorithm", "model_key", "is_best", "num_cols", "cat_cols",
@@ -38,6 +33,10 @@ CATALOG_COLUMNS = [
 ]
 
 
+class NothingToFit(ValueError):
+    """A group without usable features or training rows: it gets no model."""
+
+
 @dataclass
 class GroupFits:
     inputs: DataFrame  # by + num_cols, cat_cols, used_num, medians, cat_specs
@@ -90,9 +89,9 @@ def fit_grouped(
     def fit(job):
         data, n_features, n_rows = job
         if n_features == 0:
-            raise ValueError("no usable features")
+            raise NothingToFit("no usable features")
         if n_rows == 0:
-            raise ValueError("no training rows")
+            raise NothingToFit("no training rows")
         return tr.fit_forest(data, n_features, settings, min_leaf, n_rows)
 
     if workers is None:
@@ -159,11 +158,19 @@ class TrainingRun:
 
 
 def train_segment_forests(stages: Stages, with_cv: bool = True) -> tuple[DataFrame, dict, DataFrame, DataFrame]:
-    """Catalogue rows, fitted models by key, model inputs by key and the CV table."""
+    """Catalogue rows, fitted models and model inputs by model identity, and the CV table.
+
+    A group with nothing to learn from gets no model; any other failed fit ends the run.
+    """
     s = stages.settings
     spec = stages.feature_spec.checkpoint(eager=True)
     split = stages.split
     fits = fit_grouped(split, spec, GROUP, "split", s)
+    for group, model in fits.models.items():
+        if isinstance(model, Exception) and not isinstance(model, NothingToFit):
+            raise RuntimeError(f"fitting the model of {group} failed") from model
+    models = {model_id_text(*group, s.algorithm): m for group, m in fits.models.items() if not isinstance(m, Exception)}
+    identity = model_id("segment", "variant", F.lit(s.algorithm))
     metrics = tr.regression_metrics(score_groups(fits, GROUP), GROUP)
     counts = feat.split_report(split).select(*GROUP, "train_rows", "test_rows")
     n_funds = stages.scoped.groupBy("segment").agg(F.count_distinct("ticker").alias("n_funds"))
@@ -178,7 +185,8 @@ def train_segment_forests(stages: Stages, with_cv: bool = True) -> tuple[DataFra
             "variant",
             F.lit(s.algorithm).alias("algorithm"),
             model_key("segment", "variant").alias("model_key"),
-            F.lit(True).alias("is_best"),
+            identity.alias("model_id"),
+            identity.isin(list(models)).alias("is_best"),
             "num_cols",
             "cat_cols",
             F.col("train_rows").cast("long").alias("n_train"),
@@ -190,8 +198,7 @@ def train_segment_forests(stages: Stages, with_cv: bool = True) -> tuple[DataFra
             "cv_r2",
         )
     )
-    models = {model_key_text(k[0], k[1]): m for k, m in fits.models.items() if not isinstance(m, Exception)}
-    inputs = fits.inputs.select(model_key("segment", "variant").alias("model_key"), "num_cols", "cat_cols", "used_num", "medians", "cat_specs")
+    inputs = fits.inputs.select(identity.alias("model_id"), "num_cols", "cat_cols", "used_num", "medians", "cat_specs")
     return catalog, models, inputs, cv
 
 
@@ -212,7 +219,7 @@ def train_pooled_model(stages: Stages) -> tuple[DataFrame, object, DataFrame]:
     info = spec.join(m, "_group").select(
         F.lit(POOLED).alias("model_key"), F.col("n").cast("long").alias("n_rows"), "num_cols", "cat_cols", F.col("r2").alias("train_r2")
     )
-    inputs = fits.inputs.select(F.lit(POOLED).alias("model_key"), "num_cols", "cat_cols", "used_num", "medians", "cat_specs")
+    inputs = fits.inputs.select(F.lit(POOLED).alias("model_id"), "num_cols", "cat_cols", "used_num", "medians", "cat_specs")
     return info, model, inputs
 
 
@@ -242,6 +249,7 @@ def train_all(stages: Stages, with_cv: bool = True) -> TrainingRun:
         F.lit(None).cast("string").alias("variant"),
         F.lit(stages.settings.algorithm).alias("algorithm"),
         F.col("model_key"),
+        F.lit(POOLED).alias("model_id"),
         F.lit(True).alias("is_best"),
         "num_cols",
         "cat_cols",
@@ -253,7 +261,7 @@ def train_all(stages: Stages, with_cv: bool = True) -> TrainingRun:
         F.lit(None).cast("double").alias("mape"),
         F.lit(None).cast("double").alias("cv_r2"),
     )
-    full_catalog = catalog.select(*CATALOG_COLUMNS).unionByName(pooled_row).checkpoint(eager=True)
+    full_catalog = catalog.select(*CATALOG_COLUMNS, "model_id").unionByName(pooled_row).checkpoint(eager=True)
     n_funds_total = stages.scoped.agg(F.count_distinct("ticker").alias("n_funds_total"))
     summary = training_summary(full_catalog, n_funds_total, stages.settings)
     store = ModelStore(
@@ -271,7 +279,7 @@ def train_all(stages: Stages, with_cv: bool = True) -> TrainingRun:
 
 
 def store_fingerprint(spark: SparkSession, folder: str, settings: Settings) -> str:
-    return input_fingerprint(spark, [table_path(folder, t) for t in TRAINING_TABLES], {"settings": repr(settings), "version": STORE_VERSION})
+    return stage_inputs(spark, folder, {"settings": repr(settings), "version": STORE_VERSION})
 
 
 def default_store_path(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> tuple[str, str]:

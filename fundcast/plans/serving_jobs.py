@@ -24,12 +24,12 @@ from fundcast.sources.tables import Landed
 def scorers_from_store(store: ModelStore) -> dict:
     """A scorer per stored model, with its medians and vocabularies (model-sized metadata)."""
     out = {}
-    for r in store.inputs.select("model_key", "used_num", "medians", "cat_specs").collect():
-        model = store.models.get(r.model_key)
+    for r in store.inputs.select("model_id", "used_num", "medians", "cat_specs").collect():
+        model = store.models.get(r.model_id)
         if model is None:
             continue
         cats = [(s["column"], list(s["categories"])) for s in (r.cat_specs or [])]
-        out[r.model_key] = sv.ForestScorer(model, list(r.used_num or []), dict(r.medians or {}), cats)
+        out[r.model_id] = sv.ForestScorer(model, list(r.used_num or []), dict(r.medians or {}), cats)
     return out
 
 
@@ -85,7 +85,7 @@ def predict_next(serving: Serving, scorers: dict | None = None, staging: str | N
     routed = serving.routed("one_step", sv.accepted(validated))
     scored = sv.score_once(routed, scorers, staging)
     scored = sv.with_units(scored).select(
-        "request_id", "model_key", "dy_pred", "pct_month", "pct_year",
+        "request_id", "model_key", "model_id", "dy_pred", "pct_month", "pct_year",
         F.when(F.col("model_key").isNull() | F.col("dy_pred_raw").isNull(), F.lit("no_model")).otherwise(F.lit("ok")).alias("_status"),
     )
     rules = serving.rules.select(F.col("segment").alias("_rs"), "macro", F.col("normalized").alias("_rn"))
@@ -93,7 +93,7 @@ def predict_next(serving: Serving, scorers: dict | None = None, staging: str | N
     out = (
         validated.join(scored, "request_id", "left")
         .join(F.broadcast(rules), F.col("segment") == F.col("_rs"), "left")
-        .join(F.broadcast(metrics), "model_key", "left")
+        .join(F.broadcast(metrics), "model_id", "left")
     )
     ok = F.col("status") == "ok"
     return out.select(
@@ -117,8 +117,8 @@ def forecast_series(serving: Serving, scorers: dict | None = None, requests: Dat
     routed = serving.routed("series", acc)
     steps = sv.forecast_recursive(routed, scorers, s)
     cal = sv.forecast_calendar(acc, s).select("request_id", "step", "month")
-    metrics = _metrics(serving.store).select("model_key", "r2", "mape")
-    out = sv.with_units(steps).join(cal, ["request_id", "step"], "inner").join(F.broadcast(metrics), "model_key", "left")
+    metrics = _metrics(serving.store).select("model_id", "r2", "mape")
+    out = sv.with_units(steps).join(cal, ["request_id", "step"], "inner").join(F.broadcast(metrics), "model_id", "left")
     return out.select(*sv.STEP_COLUMNS)
 
 
@@ -128,7 +128,7 @@ def compare_variants(serving: Serving, scorers: dict | None = None) -> DataFrame
     scorers = scorers_from_store(serving.store) if scorers is None else scorers
     feats = serving.features()
     models = serving.store.catalog.where(F.col("segment").isNotNull() & F.col("is_best")).select(
-        F.col("segment").alias("_cs"), "variant", "model_key", "r2", "mape", "cv_r2"
+        F.col("segment").alias("_cs"), "variant", "model_key", "model_id", "r2", "mape", "cv_r2"
     )
     rows = feats.join(F.broadcast(models), F.col("segment") == F.col("_cs"), "inner").drop("_cs")
     scored = sv.score_once(rows.drop("r2", "mape", "cv_r2"), scorers)

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundcast.config import DEFAULT, Settings
 from fundcast.operators import curation, features, panel
-from fundcast.session import checkpoint_root, run_path
+from fundcast.session import checkpoint_root, input_fingerprint, run_path
 from fundcast.sources import landed
 from fundcast.sources.panel_io import read_panel, write_panel
-from fundcast.sources.tables import Landed
+from fundcast.sources.tables import Landed, table_path
 
 
 class Stages:
@@ -130,18 +130,30 @@ class Stages:
         return features.train_positions(self.split).checkpoint(eager=True)
 
 
+#: The landed tables behind the stages.
+STAGE_TABLES = [
+    "fund_registry", "indicator_history", "rate_readings", "denied_funds",
+    "label_overrides", "label_synonyms", "segment_rules",
+]
+
+
+def stage_inputs(spark: SparkSession, folder: str, extra: dict | None = None) -> str:
+    """Fingerprint of the files that the stages read; it changes when data lands."""
+    return input_fingerprint(spark, [table_path(folder, t) for t in STAGE_TABLES], extra)
+
+
 _OPEN: dict = {}
 
 
 def stages_for(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> Stages:
-    """The job's stages for one session, folder and settings, built once and then shared.
+    """The job's stages for one session, folder and settings, built once per state of the input
+    files and then shared.
 
     Queries of the same run reuse the written panel, curated panel and checkpoints instead of
     rebuilding them.
     """
     key = (id(spark), spark.sparkContext.applicationId, folder.rstrip("/"), settings)
-    st = _OPEN.get(key)
-    if st is None:
-        st = Stages(spark, folder, settings)
-        _OPEN[key] = st
-    return st
+    state = stage_inputs(spark, folder)
+    if key not in _OPEN or _OPEN[key][0] != state:
+        _OPEN[key] = (state, Stages(spark, folder, settings))
+    return _OPEN[key][1]

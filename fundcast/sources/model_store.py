@@ -3,8 +3,8 @@
 Layout under the store folder:
 
 - ``catalog``  one row per model (segment models and the pooled model) with metrics
-- ``inputs``   per model key: selected columns, medians and category lists
-- ``models/<model_key>``  fitted MLlib forests
+- ``inputs``   per model identity: selected columns, medians and category lists
+- ``models/<model_id>``  fitted MLlib forests
 - ``stats``, ``snapshot``, ``summary``  yield statistics, latest snapshot, run summary
 - ``_state``   written first as 'writing' and last as 'complete'
 
@@ -89,7 +89,7 @@ def load_model_store(spark: SparkSession, path: str, require_models: bool = Fals
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             parts[name] = None
-    keys = [row.model_key for row in catalog.select("model_key").distinct().collect()]
+    keys = [row.model_id for row in catalog.select("model_id").distinct().collect()]
     known = models or {}
 
     def load(key: str):
@@ -112,14 +112,10 @@ def load_model_store(spark: SparkSession, path: str, require_models: bool = Fals
 
     return ModelStore(
         catalog=catalog,
-        inputs=parts["inputs"] if parts["inputs"] is not None else empty("model_key string"),
+        inputs=parts["inputs"] if parts["inputs"] is not None else empty("model_id string"),
         stats=parts["stats"] if parts["stats"] is not None else empty("ticker string, dy_mean double, dy_std double"),
         snapshot=parts["snapshot"] if parts["snapshot"] is not None else empty("ticker string"),
         summary=parts["summary"] if parts["summary"] is not None else empty("variant string"),
         models=models,
         path=path,
     )
-
-
-def store_keys(store: ModelStore) -> DataFrame:
-    return store.catalog.select("model_key").where(F.col("model_key").isNotNull()).distinct()
