@@ -42,6 +42,11 @@ class Settings:
     feature_fraction: float = 0.7
     seed: int = 42
     algorithm: str = "Random Forest"
+    # Boosted trees, the other candidate.
+    boosted_algorithm: str = "Gradient Boosting"
+    boosting_rounds: int = 30
+    boosting_step: float = 0.1
+    boosting_depth: int = 3
     # Largest per-fund or per-group table that joins broadcast (checked by counting it).
     broadcast_max_rows: int = 2_000_000
     # Rows per partition when fitting one forest.

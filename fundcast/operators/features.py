@@ -7,7 +7,7 @@ aggregates and joined back, and positions within a group come from ``shift_withi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundcast.config import DEFAULT, Settings
@@ -135,6 +135,33 @@ def yield_stats(segment_lags: DataFrame, rules: DataFrame, settings: Settings =
     )
 
 
+STANDARDIZED = [*LAGS, "dy_target"]
+
+
+def standardized(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Adds each fund's yield statistics over the train rows of its ``by`` group, ``dy_mean`` and
+    ``dy_std``, and ``z_<column>`` for the lags and the target.
+
+    A missing or zero deviation counts as 1, and a fund without train rows has mean 0 and
+    deviation 1, so test rows never influence the statistics.
+    """
+    std = F.stddev_samp("dy")
+    stats = rows.where("split = 'train'").groupBy(*by, "ticker").agg(F.avg("dy").alias("dy_mean"), F.coalesce(F.when(std != 0, std), F.lit(1.0)).alias("dy_std"))
+    known = rows.join(stats, [*by, "ticker"], "left").fillna({"dy_mean": 0.0, "dy_std": 1.0})
+    return known.withColumns({f"z_{c}": (F.col(c) - F.col("dy_mean")) / F.col("dy_std") for c in STANDARDIZED})
+
+
+def use_standardized(rows: DataFrame) -> DataFrame:
+    """The same rows with the standardised values in place of the raw ones; the raw target stays
+    as ``raw_target``."""
+    return rows.withColumns({"raw_target": F.col("dy_target"), **{c: F.col(f"z_{c}") for c in STANDARDIZED}})
+
+
+def raw_scale(column: str) -> Column:
+    """A standardised value turned back into a yield."""
+    return F.col(column) * F.col("dy_std") + F.col("dy_mean")
+
+
 def select_features(samples: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per group: the three lags, then pvp_lag1 and rate when more than ``min_fill`` filled;
     fund_type as a category when the group has more than one."""
@@ -184,13 +211,12 @@ def split_report(split: DataFrame) -> DataFrame:
     )
 
 
-def train_positions(split: DataFrame) -> DataFrame:
-    """Train rows with ``_pos``: 0-based position within the group ordered by ticker, month,
-    dy, pvp, fund_type (NULLs last), then the original row order."""
-    train = split.where(F.col("split") == "train")
+def add_positions(split: DataFrame) -> DataFrame:
+    """Adds ``_pos``: 0-based position among the train (or test) rows of the group, ordered by
+    ticker, month, dy, pvp, fund_type (NULLs last), then the original row order."""
     return shift_within(
-        train,
-        keys=["segment", "variant"],
+        split,
+        keys=["segment", "variant", "split"],
         order=["ticker", "month", "dy", "pvp", "fund_type", SEQ],
         shifts=[],
         position="_pos",

@@ -14,10 +14,9 @@ example a rule-based stand-in) can be passed in their place.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from fundcast.config import DEFAULT, Settings
 from fundcast.functions.dates import month_label
 from fundcast.functions.numbers import clean_number, yield_units
 from fundcast.functions.text import blank_to_null
+from fundcast.operators.training import Recipe, predict
 from fundcast.session import run_path
 from fundcast.sources.staging import stage_partitioned
 
@@ -45,8 +45,11 @@ PREDICTION_COLUMNS = [
 # -- requests ---------------------------------------------------------------------------------
 
 
-def sanitize_requests(requests: DataFrame) -> DataFrame:
-    """Trimmed upper-case tickers, trimmed text with empty as NULL, numbers NaN-free to 6 places."""
+def sanitize_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Trimmed upper-case tickers, trimmed text with empty as NULL, numbers NaN-free to 6 places.
+
+    Further columns named in ``keep`` go along unchanged, here and in the next steps.
+    """
     return requests.select(
         "request_id",
         F.upper(blank_to_null("ticker")).alias("ticker"),
@@ -57,16 +60,18 @@ def sanitize_requests(requests: DataFrame) -> DataFrame:
         "exclude_period",
         blank_to_null("algorithm").alias("algorithm"),
         "horizon",
+        *keep,
     )
 
 
-def validate_requests(sanitized: DataFrame, rules: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def validate_requests(sanitized: DataFrame, rules: DataFrame, settings: Settings = DEFAULT, keep: Sequence[str] = ()) -> DataFrame:
     """Sanitised requests with ``status`` ('ok' or 'refused'), ``reason`` and ``horizon_used``.
 
     The first failing rule gives the reason. The segment rules are a fixed-size table, so
     they are broadcast.
     """
-    excluded = rules.where(F.col("excluded")).groupBy("segment").agg(F.min("reason").alias("_excluded_reason"))
+    why = F.coalesce(F.min("reason"), F.lit("excluded_segment"))
+    excluded = rules.where(F.col("excluded")).groupBy("segment").agg(why.alias("_excluded_reason"))
     h = F.coalesce(F.col("horizon"), F.lit(settings.max_horizon))
     joined = sanitized.withColumn("horizon_used", h.cast("int")).join(F.broadcast(excluded), "segment", "left")
     reason = (
@@ -81,6 +86,7 @@ def validate_requests(sanitized: DataFrame, rules: DataFrame, settings: Settings
         F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("refused")).alias("status"),
         reason.alias("reason"),
         "horizon_used",
+        *keep,
     )
 
 
@@ -115,7 +121,7 @@ def route_model(accepted_requests: DataFrame, catalog: DataFrame, mode: str, set
     best = seg.where(F.col("is_best")).groupBy("segment", "variant").agg(F.min(model).alias("_key"))
     by_algo = seg.groupBy("segment", "variant", "algorithm").agg(F.min(model).alias("_key"))
     # The catalogue holds one row per model, so asking whether it has a pooled model is cheap.
-    has_pooled = catalog.where(F.col("model_key") == "pooled").limit(1).count() > 0
+    has_pooled = not catalog.where(F.col("model_id") == "pooled").isEmpty()
 
     def look(df: DataFrame, table: DataFrame, on: list, name: str) -> DataFrame:
         t = table.select(*[F.col(b).alias(f"{name}_{b}") for _, b in on], F.col("_key").alias(name))
@@ -187,13 +193,16 @@ def latest_rate(snapshot: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return last.select(F.coalesce(F.when(F.col("_r") != 0, F.col("_r")), F.lit(settings.default_rate)).alias("_rate"))
 
 
-def normalised_lags(df: DataFrame) -> DataFrame:
-    """Sets ``dy_lag1..3`` from the raw lags ``r1, r2l, r3``, z-scored when ``normalized``."""
-
+def _scaled_lags() -> dict[str, Column]:
     def z(c: str) -> Column:
         return F.when(F.col("normalized"), (F.col(c) - F.col("dy_mean")) / F.col("dy_std")).otherwise(F.col(c))
 
-    return df.withColumns({"dy_lag1": z("r1"), "dy_lag2": z("r2l"), "dy_lag3": z("r3")})
+    return {"dy_lag1": z("r1"), "dy_lag2": z("r2l"), "dy_lag3": z("r3")}
+
+
+def normalised_lags(df: DataFrame) -> DataFrame:
+    """Sets ``dy_lag1..3`` from the raw lags ``r1, r2l, r3``, z-scored when ``normalized``."""
+    return df.withColumns(_scaled_lags())
 
 
 def denormalised(col: str) -> Column:
@@ -204,31 +213,14 @@ def denormalised(col: str) -> Column:
 
 
 class ForestScorer:
-    """A fitted MLlib forest with the preprocessing learnt with it.
-
-    ``used_num`` are the numeric inputs in order with their training medians, ``cat_specs``
-    the categorical inputs with their sorted vocabularies; the feature vector is built with
-    native expressions, then the forest scores it.
-    """
+    """A fitted tree ensemble with the recipe of its feature vector."""
 
-    def __init__(self, model, used_num: list[str], medians: Mapping[str, float], cat_specs: list[tuple[str, list[str]]]):
+    def __init__(self, model, recipe: Recipe):
         self.model = model
-        self.used_num = list(used_num)
-        self.medians = dict(medians)
-        self.cat_specs = [(c, list(v)) for c, v in cat_specs]
-
-    def feature_array(self) -> Column:
-        nums = [F.coalesce(F.col(c).cast("double"), F.lit(float(self.medians[c]))) for c in self.used_num]
-        inds = [
-            F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for c, values in self.cat_specs for v in values
-        ]
-        return F.array(*(nums + inds))
+        self.recipe = recipe
 
     def score(self, rows: DataFrame, out: str) -> DataFrame:
-        vec = rows.withColumn("_vec", array_to_vector(self.feature_array()))
-        m = self.model.copy()
-        m.setFeaturesCol("_vec").setPredictionCol(out)
-        return m.transform(vec).drop("_vec")
+        return predict(self.model, rows.withColumn("features", self.recipe.features), out).drop("features")
 
 
 def stage_by_model(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, list[str]]:
@@ -262,26 +254,29 @@ def score_once(routed_features: DataFrame, scorers: Mapping[str, object], path:
     return res.withColumn("dy_pred_raw", denormalised("_p")).drop("_p")
 
 
-def _recursive_steps(rows: DataFrame, scorer, steps: int) -> DataFrame:
-    """Adds ``_pred1.._predN`` and ``_stat1.._statN`` to rows of one model."""
-    for i in range(1, steps + 1):
-        rows = scorer.score(normalised_lags(rows), "_p")
-        raw = denormalised("_p")
-        bad = raw.isNull() | F.isnan(raw)
-        rows = rows.withColumns(
-            {
-                f"_pred{i}": F.when(bad, F.col("r1")).otherwise(raw),
-                f"_stat{i}": F.when(bad, F.lit("carried_forward")).otherwise(F.lit("ok")),
-            }
-        ).drop("_p")
-        rows = rows.withColumns({"r3": F.col("r2l"), "r2l": F.col("r1"), "r1": F.col(f"_pred{i}")})
+def _step_columns(steps: int) -> list[tuple[dict[str, Column], dict[str, Column]]]:
+    """Per step, its result columns ``_pred<i>`` and ``_stat<i>``, and the raw lags of the next step."""
+    raw = denormalised("_p")
+    bad = raw.isNull() | F.isnan(raw)
+    pred, stat = F.when(bad, F.col("r1")).otherwise(raw), F.when(bad, F.lit("carried_forward")).otherwise(F.lit("ok"))
+    return [
+        ({f"_pred{i}": pred, f"_stat{i}": stat}, {"r3": F.col("r2l"), "r2l": F.col("r1"), "r1": F.col(f"_pred{i}")})
+        for i in range(1, steps + 1)
+    ]
+
+
+def _recursive_steps(rows: DataFrame, scorer, steps: list) -> DataFrame:
+    """Adds the columns of all steps to rows of one model."""
+    scaled = _scaled_lags()
+    for result, shifted in steps:
+        rows = scorer.score(rows.withColumns(scaled), "_p").withColumns(result).drop("_p").withColumns(shifted)
     return rows
 
 
 def forecast_recursive(
-    routed_features: DataFrame, scorers: Mapping[str, object], settings: Settings = DEFAULT, path: str | None = None
+    routed_features: DataFrame, scorers: Mapping[str, object], settings: Settings = DEFAULT, path: str | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per request and step 1..horizon_used with ``dy_pred_raw`` and ``status``.
+    """One row per request and step 1..horizon_used with its month, ``dy_pred_raw`` and ``status``.
 
     Each step z-scores the current raw lags, scores, de-normalises, and shifts the unrounded
     prediction into lag 1. A NULL or NaN prediction repeats the raw lag 1 with status
@@ -296,13 +291,15 @@ def forecast_recursive(
     steps = settings.max_horizon
     path = path or run_path(spark, "series")
     staged, keys = stage_by_model(routed_features, f"{path}/routed")
-    cols = ["request_id", "model_key", "model_id", "horizon_used"] + [f"_pred{i}" for i in range(1, steps + 1)] + [f"_stat{i}" for i in range(1, steps + 1)]
+    request = ["request_id", "model_key", "model_id", *keep]
+    cols = [*request, "horizon_used"] + [f"_pred{i}" for i in range(1, steps + 1)] + [f"_stat{i}" for i in range(1, steps + 1)]
     scored_keys = [k for k in keys if scorers.get(k) is not None]
+    columns = _step_columns(steps)
 
     def run(job: tuple[int, str]) -> str:
         i, k = job
         out = f"{path}/steps/model={i}"
-        _recursive_steps(staged.where(F.col("model_id") == k), scorers[k], steps).select(*cols).write.parquet(out)
+        _recursive_steps(staged.where(F.col("model_id") == k), scorers[k], columns).select(*cols).write.parquet(out)
         return out
 
     # Each model's job is small and distributed; a few run at once to keep the cluster busy.
@@ -318,13 +315,12 @@ def forecast_recursive(
         res = spark.read.schema(missing.schema).parquet(*outputs).select(*cols).unionByName(missing)
     arr = F.array(*[F.struct(F.lit(i).alias("step"), F.col(f"_pred{i}").alias("p"), F.col(f"_stat{i}").alias("s")) for i in range(1, steps + 1)])
     return (
-        res.select("request_id", "model_key", "model_id", "horizon_used", F.explode(arr).alias("_x"))
+        res.select(*request, "horizon_used", F.explode(arr).alias("_x"))
         .where(F.col("_x.step") <= F.col("horizon_used"))
         .select(
-            "request_id",
+            *request,
             F.col("_x.step").cast("int").alias("step"),
-            "model_key",
-            "model_id",
+            step_month(F.col("_x.step"), settings).alias("month"),
             F.col("_x.s").alias("status"),
             F.col("_x.p").alias("dy_pred_raw"),
         )
@@ -336,18 +332,23 @@ def with_units(df: DataFrame, raw: str = "dy_pred_raw") -> DataFrame:
     return df.withColumns({"dy_pred": frac, "pct_month": pm, "pct_year": py})
 
 
+def step_month(step: Column, settings: Settings = DEFAULT) -> Column:
+    """The month of a forecast step: step 1 is the start month."""
+    return F.add_months(F.to_date(F.lit(settings.forecast_start)), step - 1)
+
+
 def forecast_calendar(accepted_requests: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """One row per accepted request and step 1..horizon_used, months from the start month."""
-    start = F.to_date(F.lit(settings.forecast_start))
     return accepted_requests.select(
         "request_id", F.explode(F.sequence(F.lit(1), F.col("horizon_used"))).alias("step")
     ).select(
         "request_id",
         F.col("step").cast("int").alias("step"),
-        F.add_months(start, F.col("step") - 1).alias("month"),
+        step_month(F.col("step"), settings).alias("month"),
     ).withColumn("label", month_label("month"))
 
 
 def model_metrics(catalog: DataFrame) -> DataFrame:
-    """r2, mape and cv_r2 of each model (NULL for the pooled model, which has no test set)."""
-    return catalog.select("model_id", "r2", "mape", "cv_r2")
+    """r2, mape and cv_r2 of each model: NULL for the pooled model, which has no test set, and
+    for all models of a catalogue without metrics."""
+    return catalog.select("model_id", *[F.col(c) if c in catalog.columns else F.lit(None).cast("double").alias(c) for c in ("r2", "mape", "cv_r2")])

@@ -10,15 +10,16 @@ the short list of groups; each fit is itself distributed over the group's rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fundcast.config import DEFAULT, Settings
+from fundcast.operators.forests import BoostedTrees, Forest
 
 NUMERIC = ["dy_lag1", "dy_lag2", "dy_lag3", "pvp_lag1", "rate"]
 CATEGORICAL = ["fund_type", "segment"]
@@ -29,6 +30,32 @@ def _long_values(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
     return rows.select(*by, kv.alias("_kv")).select(*by, "_kv.column", "_kv.value")
 
 
+def exact_medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Median of the non-NULL ``value`` of every group, without a task that holds a whole group.
+
+    Equal values are counted first. The distinct ones are sorted over all partitions; the
+    counts per partition tell which of them holds the middle, and only there are ranks taken.
+    The mean of the two middle values counts when their number is even. ``by`` has no NULLs.
+    """
+    by = list(by)
+    counted = values.where(F.col("value").isNotNull()).groupBy(*by, "value").agg(F.count(F.lit(1)).alias("_n"))
+    placed = counted.repartitionByRange(*by, "value").withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    group = Window.partitionBy(*by)
+    earlier = F.sum("_in").over(group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+    slices = placed.groupBy(*by, "_slice").agg(F.sum("_n").alias("_in")).withColumns(
+        {"_before": F.coalesce(earlier, F.lit(0)), "_total": F.sum("_in").over(group)}
+    )
+    low, high = F.floor((F.col("_total") - 1) / 2), F.floor(F.col("_total") / 2)
+    middle = slices.where((F.col("_before") <= high) & (F.col("_before") + F.col("_in") > low)).drop("_in")
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(*by, "_slice").orderBy("value"))
+    ranked = placed.join(F.broadcast(middle), [*by, "_slice"]).withColumn("_upto", upto)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_upto") > rank) & (F.col("_upto") - F.col("_n") <= rank), F.col("value")))
+
+    return ranked.groupBy(*by).agg(((at(low) + at(high)) / 2).alias("median"))
+
+
 def impute_medians(
     train_rows: DataFrame,
     spec: DataFrame,
@@ -47,10 +74,10 @@ def impute_medians(
     wanted = spec.select(*by, F.explode("num_cols").alias("column"))
     long = _long_values(train_rows, by, NUMERIC).join(F.broadcast(wanted), by + ["column"], "left_semi")
     if method == "exact":
-        agg = F.median("value")
+        medians = exact_medians(long.withColumn("value", F.col("value").cast("double")), by + ["column"])
     else:
         agg = F.percentile_approx("value", 0.5, int(math.ceil(10 / rank_error)))
-    medians = long.groupBy(*by, "column").agg(agg.cast("double").alias("median"))
+        medians = long.groupBy(*by, "column").agg(agg.cast("double").alias("median"))
     return wanted.join(medians, by + ["column"], "left")
 
 
@@ -119,7 +146,49 @@ def assemble_features(rows: DataFrame, inputs: DataFrame, by: Sequence[str] = ("
     ).drop("used_num", "medians", "cat_specs")
 
 
-# -- forests ------------------------------------------------------------------------------
+@dataclass(frozen=True)
+class Recipe:
+    """How the inputs of one model become its feature vector, as learnt with that model.
+
+    ``numbers`` are the numeric inputs in order with the medians that fill their gaps,
+    ``categories`` the categorical ones with their sorted values, one indicator each.
+    """
+
+    numbers: tuple[tuple[str, float], ...]
+    categories: tuple[tuple[str, tuple[str, ...]], ...]
+
+    @classmethod
+    def of(cls, inputs: Row) -> Recipe:
+        """From a row of :func:`model_inputs`."""
+        return cls(
+            tuple((c, inputs.medians[c]) for c in inputs.used_num),
+            tuple((s["column"], tuple(s["categories"])) for s in inputs.cat_specs),
+        )
+
+    @classmethod
+    def from_facts(cls, facts: dict) -> Recipe:
+        return cls(tuple((c, m) for c, m in facts["numbers"]), tuple((c, tuple(v)) for c, v in facts["categories"]))
+
+    def facts(self) -> dict:
+        return {"numbers": self.numbers, "categories": self.categories}
+
+    @property
+    def sources(self) -> list[str]:
+        """The input column behind every feature."""
+        return [c for c, _ in self.numbers] + [c for c, values in self.categories for _ in values]
+
+    @cached_property
+    def features(self) -> Column:
+        numbers = [F.coalesce(F.col(c).cast("double"), F.lit(float(m))) for c, m in self.numbers]
+        flags = [F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for c, values in self.categories for v in values]
+        return F.array(*numbers, *flags)
+
+
+# -- models -------------------------------------------------------------------------------
+
+
+class NothingToFit(ValueError):
+    """A group without usable features or training rows: it gets no model."""
 
 
 def features_per_split(n_features: int, fraction: float) -> int:
@@ -127,34 +196,28 @@ def features_per_split(n_features: int, fraction: float) -> int:
     return max(1, int(math.floor(fraction * n_features + 1e-9)))
 
 
-def fit_partitions(n_rows: int, settings: Settings = DEFAULT, cap: int | None = None) -> int:
+def fit_partitions(n_rows: int, settings: Settings = DEFAULT) -> int:
     """Partitions for a fit of ``n_rows`` rows: one per ``fit_rows_per_partition`` rows.
 
     Every tree level is a pass over the data, so a small group in many partitions pays task
     overhead on each pass, while a large group still spreads over the cluster.
     """
-    n = max(1, -(-int(n_rows) // settings.fit_rows_per_partition))
-    return min(n, cap) if cap else n
-
+    return max(1, -(-int(n_rows) // settings.fit_rows_per_partition))
 
-def fit_forest(
-    train: DataFrame, n_features: int, settings: Settings = DEFAULT, min_leaf: int | None = None, n_rows: int | None = None
-) -> RandomForestRegressionModel:
-    """Fit one regression forest on rows with ``features`` and ``label``.
 
-    The rows are hash-partitioned and sorted on stable keys first, so the same data always
-    reaches the fit in the same layout and the forest is repeatable. ``n_rows`` (when known)
-    sizes the partitioning to the group.
-    """
-    shuffle_parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_parts = shuffle_parts if n_rows is None else fit_partitions(n_rows, settings)
-    data = (
-        train.select(array_to_vector("features").alias("_vec"), F.col("label").cast("double").alias("label"), "ticker", "month")
-        .repartition(n_parts, "ticker", "month")
-        .sortWithinPartitions("ticker", "month", "label")
-        .select("_vec", "label")
+def _fit_rows(train: DataFrame, n_rows: int, settings: Settings) -> DataFrame:
+    """Training rows in a layout that depends on the rows alone, so that fits are repeatable."""
+    return (
+        train.select("features", F.col("label").cast("double").alias("label"), "ticker", "month")
+        .repartition(fit_partitions(n_rows, settings), "ticker", "month")
+        .sortWithinPartitions("ticker", "month", "label", "features")
+        .select(array_to_vector("features").alias("_vec"), "label")
     )
-    rf = RandomForestRegressor(
+
+
+def fit_forest(train: DataFrame, n_features: int, settings: Settings = DEFAULT, min_leaf: int | None = None, n_rows: int = 0):
+    """One random forest on rows with ``features`` and ``label``."""
+    forest = Forest(
         featuresCol="_vec",
         labelCol="label",
         numTrees=settings.num_trees,
@@ -165,35 +228,35 @@ def fit_forest(
         bootstrap=True,
         seed=settings.seed,
     )
-    return rf.fit(data)
+    return forest.fit(_fit_rows(train, n_rows, settings))
 
 
-def predict(model: RandomForestRegressionModel, rows: DataFrame, out: str = "prediction") -> DataFrame:
-    """Rows with ``features`` scored by ``model`` into column ``out``."""
-    vec = rows.withColumn("_vec", array_to_vector("features"))
-    m = model.copy()
-    m.setFeaturesCol("_vec").setPredictionCol(out)
-    return m.transform(vec).drop("_vec")
+def fit_boosted(train: DataFrame, n_features: int, settings: Settings = DEFAULT, min_leaf: int | None = None, n_rows: int = 0):
+    """Regression trees fitted one after another, each to the error that those before it left."""
+    boosted = BoostedTrees(
+        featuresCol="_vec",
+        labelCol="label",
+        maxIter=settings.boosting_rounds,
+        stepSize=settings.boosting_step,
+        maxDepth=settings.boosting_depth,
+        minInstancesPerNode=settings.min_leaf if min_leaf is None else min_leaf,
+        seed=settings.seed,
+    )
+    return boosted.fit(_fit_rows(train, n_rows, settings))
 
 
-def fit_groups(jobs: dict, fit, max_workers: int = 4) -> dict:
-    """Run ``fit(job)`` for every job concurrently; returns {key: result or exception}."""
-    results = {}
-    with ThreadPoolExecutor(max_workers=max_workers) as pool:
-        futures = {k: pool.submit(fit, j) for k, j in jobs.items()}
-        for k, f in futures.items():
-            try:
-                results[k] = f.result()
-            except Exception as exc:  # a failed fit is reported, not fatal
-                results[k] = exc
-    return results
+def predict(model, rows: DataFrame, out: str = "prediction") -> DataFrame:
+    """Rows with ``features`` scored by a ``model`` of this module into column ``out``."""
+    return model.transform(rows.withColumn("_vec", array_to_vector("features"))).withColumnRenamed("prediction", out).drop("_vec")
 
 
 # -- metrics ------------------------------------------------------------------------------
 
 
-def regression_metrics(scored: DataFrame, by: Sequence[str], label: str = "label", prediction: str = "prediction", rounded: bool = True) -> DataFrame:
-    """Per group: n, mae, r2 and mape (percent, over non-zero labels).
+def regression_metrics(
+    scored: DataFrame, by: Sequence[str], label: str = "label", prediction: str = "prediction", rounded: bool = True, extra: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Per group: n, mae, r2 and mape (percent, over non-zero labels), and ``extra`` aggregates.
 
     r2 = 1 - mean(e^2) / var_pop(y); with constant labels it is 1 for a perfect fit, else 0;
     NULL under two rows. Rounded to 6, 4 and 2 places unless ``rounded`` is false.
@@ -209,6 +272,7 @@ def regression_metrics(scored: DataFrame, by: Sequence[str], label: str = "label
         F.max(y).alias("_ymax"),
         F.max(F.abs(e)).alias("_emax"),
         F.avg(F.when(y != 0, F.abs(e) / F.abs(y))).alias("_ape"),
+        *[c.alias(name) for name, c in (extra or {}).items()],
     )
     r2 = (
         F.when(F.col("n") < 2, F.lit(None).cast("double"))
@@ -218,7 +282,7 @@ def regression_metrics(scored: DataFrame, by: Sequence[str], label: str = "label
     mae, mape = F.col("_mae"), F.col("_ape") * 100
     if rounded:
         mae, r2, mape = F.round(mae, 6), F.round(r2, 4), F.round(mape, 2)
-    return agg.select(*by, "n", mae.alias("mae"), r2.alias("r2"), mape.alias("mape"))
+    return agg.select(*by, "n", mae.alias("mae"), r2.alias("r2"), mape.alias("mape"), *(extra or {}))
 
 
 def select_best(candidates: DataFrame, by: Sequence[str], name: str = "algorithm", position: str = "position") -> DataFrame:

@@ -1,33 +1,29 @@
 """Training and model-report jobs over the landed tables.
 
 Preprocessing facts (medians, vocabularies, feature vectors) are recomputed from the stages;
-everything that needs fitted forests reads the model store, which is trained once per input
-state and settings and then reused.
+everything else asks :class:`modelling.TrainedModels` for just the models and scores it needs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast.config import DEFAULT, Settings
-from fundcast.functions.keys import model_id
 from fundcast.functions.keys import model_key as model_key_expr
 from fundcast.operators import features as feat
 from fundcast.operators import reports
 from fundcast.operators import training as tr
 from fundcast.plans import modelling
-from fundcast.plans.serving_jobs import scorers_from_store
+from fundcast.plans.modelling import trained_models
 from fundcast.plans.stages import stages_for
-from fundcast.sources.model_store import load_model_store as load_store
+from fundcast.sources.model_store import ModelStore
 
 GROUP = ["segment", "variant"]
 
 
-def _store(spark: SparkSession, folder: str, settings: Settings = DEFAULT):
-    return modelling.ensure_store(spark, folder, settings)
-
-
 def model_key(spark: SparkSession, folder: str) -> DataFrame:
     groups = stages_for(spark, folder).samples.select(*GROUP).distinct()
     return groups.select(*GROUP, model_key_expr("segment", "variant").alias("model_key"))
@@ -53,143 +49,96 @@ def one_hot_categories(spark: SparkSession, folder: str) -> DataFrame:
     return tr.one_hot_categories(train, spec, GROUP)
 
 
-def model_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    train, spec = _train_rows(spark, folder)
-    return tr.model_inputs(spec, tr.impute_medians(train, spec, GROUP), tr.one_hot_categories(train, spec, GROUP), GROUP)
-
-
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     split = stages_for(spark, folder).split
-    inputs = model_inputs(spark, folder)
+    inputs = modelling.model_inputs(*_train_rows(spark, folder), GROUP)
     return tr.assemble_features(split, inputs, GROUP).select(
         "variant", "segment", "ticker", "month", "split", "features", F.col("dy_target").alias("label")
     )
 
 
 def train_all(spark: SparkSession, folder: str) -> DataFrame:
-    return _store(spark, folder).catalog.select(*modelling.CATALOG_COLUMNS)
+    """Train every model and save the whole store; its catalogue."""
+    return trained_models(spark, folder).train_all().select(*modelling.CATALOG_COLUMNS)
 
 
 def train_segment_forests(spark: SparkSession, folder: str) -> DataFrame:
-    return train_all(spark, folder).where(F.col("segment").isNotNull())
+    return trained_models(spark, folder).catalog().where(F.col("segment").isNotNull()).select(*modelling.CATALOG_COLUMNS)
 
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
-    cat = train_segment_forests(spark, folder)
-    return cat.select(
-        *GROUP,
-        F.when(F.col("cv_r2").isNotNull(), F.lit(DEFAULT.cv_folds)).otherwise(F.lit(0)).cast("int").alias("folds"),
-        "cv_r2",
-    )
+    return trained_models(spark, folder).cross_validation
 
 
 def train_pooled_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The pooled model's row counts and feature lists, and its R² on the rows it was fit on."""
-    store = _store(spark, folder)
-    scorer = scorers_from_store(store)["pooled"]
-    rows = feat.complete_samples(stages_for(spark, folder).fund_lags)
-    scored = scorer.score(rows, "prediction").withColumn("_g", F.lit("pooled"))
-    m = tr.regression_metrics(scored, ["_g"], label="dy_target")
-    info = store.catalog.where(F.col("model_key") == "pooled").select("model_key", F.col("n_train").alias("n_rows"), "num_cols", "cat_cols")
-    return info.crossJoin(m.select(F.col("r2").alias("train_r2")))
+    """The pooled model's row counts and feature lists, and its R² on the rows it was fitted on."""
+    models = trained_models(spark, folder)
+    r2 = [facts["r2"] for facts in models.pooled_model.values()]
+    return models.pooled_card.select(
+        F.lit(modelling.POOLED).alias("model_key"), F.col("n_train").alias("n_rows"), "num_cols", "cat_cols", F.round(F.lit(r2[0] if r2 else None).cast("double"), 4).alias("train_r2")
+    )
 
 
 def load_model_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The loaded store's catalogue with whether each model was found and loaded."""
-    path, _ = modelling.default_store_path(spark, folder)
-    _store(spark, folder)
-    store = load_store(spark, path)
-    loaded = spark.createDataFrame([(k,) for k in sorted(store.models)], "model_id string").withColumn("loaded", F.lit(True))
-    return store.catalog.select("model_id", "model_key", "segment", "variant", "algorithm").join(F.broadcast(loaded), "model_id", "left").select(
-        "model_key", "segment", "variant", "algorithm", F.coalesce("loaded", F.lit(False)).alias("loaded")
-    )
+    """The catalogue's models and whether each one loads from the store."""
+    models = trained_models(spark, folder)
+    store = ModelStore(spark, models.store.path)  # knows no model from memory
+    loaded = list(store.load_models(models.entries))
+    return models.routes.select("model_key", "segment", "variant", "algorithm", F.col("model_id").isin(loaded).alias("loaded"))
 
 
 def training_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _store(spark, folder).summary.select("variant", "n_models", "mean_r2", "n_funds_total")
+    return trained_models(spark, folder).summary()
 
 
 def variant_delta(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.variant_delta(_store(spark, folder).catalog)
+    return reports.variant_delta(trained_models(spark, folder).catalog(validated=False))
 
 
 def model_health(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, folder)
-    return reports.model_health(store.catalog, stages_for(spark, folder).rules, store.summary)
+    models = trained_models(spark, folder)
+    return reports.model_health(models.catalog(), stages_for(spark, folder).rules, models.summary())
 
 
 def segment_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.segment_catalog(stages_for(spark, folder).rules, _store(spark, folder).catalog)
+    return reports.segment_catalog(stages_for(spark, folder).rules, trained_models(spark, folder).catalog(validated=False))
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, folder)
-    return reports.feature_importance(spark, store.catalog, store.inputs, store.models)
+    models = trained_models(spark, folder)
+    sources = {key: tr.Recipe.from_facts(facts).sources for key, facts in models.segment_models.items()}
+    return reports.feature_importance(spark, models.routes, sources, models.store.load_models(models.segment_models))
 
 
 def compare_modelling_strategies(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    st = stages_for(spark, folder, settings)
-    store = _store(spark, folder, settings)
-    return compare_strategies(st, store, scorers_from_store(store), settings)
-
-
-def _pooled_spec(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [("pooled", ["dy_lag1", "dy_lag2", "dy_lag3", "pvp_lag1"], ["segment", "fund_type"])],
-        "_group string, num_cols array<string>, cat_cols array<string>",
-    )
-
-
-def _mean_r2(strategy: str, per_segment: DataFrame) -> DataFrame:
-    ok = per_segment.where(F.col("r2").isNotNull() & ~F.isnan("r2"))
-    return ok.agg(F.count(F.lit(1)).alias("n_segments"), F.round(F.avg("r2"), 4).alias("mean_r2")).select(
-        F.lit(strategy).alias("strategy"), "n_segments", "mean_r2"
-    )
-
-
-def compare_strategies(stages, store, scorers: dict, settings: Settings = DEFAULT) -> DataFrame:
-    """Mean test R² over segments of a pooled forest, a pooled forest on per-fund z-scores and
-    the per-segment forests, all on the segments' full-period test rows."""
-    spark = stages.spark
-    rows = feat.complete_samples(stages.fund_lags)
-    cuts = feat.split_cuts(stages.samples, settings).where(F.col("variant") == settings.full_variant).select("segment", "cut_day")
-    split = rows.join(F.broadcast(cuts), "segment", "inner").withColumn(
-        "_role", F.when(F.unix_date("month") < F.col("cut_day"), F.lit("train")).otherwise(F.lit("test"))
-    ).withColumn("_group", F.lit("pooled")).checkpoint(eager=True)
-    spec = _pooled_spec(spark)
-
-    def fit_and_score(data: DataFrame, label: str) -> DataFrame:
-        fits = modelling.fit_grouped(
-            data, spec, ["_group"], "_role", settings, min_leaf=settings.pooled_min_leaf, carry=("segment", "_mean", "_std", "_raw"), label=label
-        )
-        return modelling.score_groups(fits, ["_group"])
-
-    plain = split.withColumns({"_mean": F.lit(None).cast("double"), "_std": F.lit(None).cast("double"), "_raw": F.col("dy_target")})
-    pooled = tr.regression_metrics(fit_and_score(plain, "dy_target"), ["segment"], rounded=False)
-
-    train = split.where(F.col("_role") == "train")
-    std = F.stddev_samp("dy")
-    stats = train.groupBy("ticker").agg(F.avg("dy").alias("_mean"), F.coalesce(F.when(std != 0, std), F.lit(1.0)).alias("_std"))
-    z = split.join(stats, "ticker", "left")
-
-    def zs(c: str):
-        return F.when(F.col("_mean").isNotNull(), (F.col(c) - F.col("_mean")) / F.col("_std")).otherwise(F.col(c))
-
-    z = z.withColumn("_raw", F.col("dy_target")).withColumns({c: zs(c) for c in ["dy_lag1", "dy_lag2", "dy_lag3", "dy_target"]})
-    zscored = fit_and_score(z, "dy_target").withColumn(
-        "prediction", F.when(F.col("_mean").isNotNull(), F.col("prediction") * F.col("_std") + F.col("_mean")).otherwise(F.col("prediction"))
-    )
-    pooled_z = tr.regression_metrics(zscored, ["segment"], label="_raw", rounded=False)
-
-    test = stages.split.where((F.col("variant") == settings.full_variant) & (F.col("split") == "test"))
-    test = test.withColumn("model_id", model_id("segment", "variant", F.lit(settings.algorithm)))
-    keys = sorted(r[0] for r in test.select("model_id").distinct().collect())
-    parts = [scorers[k].score(test.where(F.col("model_id") == k), "prediction") for k in keys if k in scorers]
-    if parts:
-        scored = parts[0]
-        for p in parts[1:]:
-            scored = scored.unionByName(p)
-        per_seg = tr.regression_metrics(scored, ["segment"], label="dy_target", rounded=False)
-    else:
-        per_seg = spark.createDataFrame([], "segment string, r2 double")
-    return _mean_r2("pooled", pooled).unionByName(_mean_r2("pooled_zscore", pooled_z)).unionByName(_mean_r2("per_segment", per_seg))
+    """Mean test R² over segments of a pooled forest, a pooled forest on per-fund z-scores and the
+    segments' own forests, all scored on the same rows."""
+    models = trained_models(spark, folder, settings)
+    st = models.stages
+    cuts = models.segment_cards.where(F.col("variant") == settings.full_variant).select("segment", "cut_day", "model_id")
+    role = F.when(F.unix_date("month") < F.col("cut_day"), F.lit("train")).otherwise(F.lit("test"))
+    rows = feat.complete_samples(st.fund_lags).join(F.broadcast(cuts), "segment").withColumns({"split": role, "_group": F.lit(modelling.POOLED)})
+    rows = feat.standardized(rows, ["_group"]).checkpoint(eager=True)
+    test = rows.where("split = 'test'")
+
+    def pooled(rows: DataFrame) -> DataFrame:
+        train = rows.where("split = 'train'")
+        recipe = tr.Recipe.of(modelling.model_inputs(train, modelling.pooled_spec(spark), ["_group"]).first())
+        model, _ = modelling.fit_and_test(tr.fit_forest, recipe, train, None, train.count(), settings, min_leaf=settings.pooled_min_leaf)
+        return tr.predict(model, rows.where("split = 'test'").withColumn("features", recipe.features))
+
+    own = [
+        tr.predict(model, test.where(F.col("model_id") == key).withColumn("features", tr.Recipe.from_facts(models.segment_models[key]).features))
+        for key, model in models.store.load_models(models.segment_models).items()
+    ]
+    scored = {
+        "pooled": pooled(rows),
+        "pooled_zscore": pooled(feat.use_standardized(rows)).withColumns({"prediction": feat.raw_scale("prediction"), "dy_target": F.col("raw_target")}),
+        "per_segment": reduce(DataFrame.unionByName, own),
+    }
+    means = [
+        tr.regression_metrics(part, ["segment"], label="dy_target", rounded=False).where(F.col("r2").isNotNull())
+        .agg(F.count(F.lit(1)).alias("n_segments"), F.round(F.avg("r2"), 4).alias("mean_r2")).select(F.lit(name).alias("strategy"), "n_segments", "mean_r2")
+        for name, part in scored.items()
+    ]
+    return reduce(DataFrame.unionByName, means)

@@ -1,8 +1,7 @@
 """Serving jobs: forecast requests in, predictions out, for whole tables of requests.
 
-The model store is trained once per input state and settings (see ``modelling.ensure_store``)
-and loaded once per job; every request table is then answered with joins against the
-catalogue and one scoring pass per model.
+Models are trained once per input state and settings (see ``modelling.TrainedModels``). Every
+request table is answered with joins against the catalogue and one scoring pass per model.
 """
 
 from __future__ import annotations
@@ -12,143 +11,100 @@ from pyspark.sql import functions as F
 
 from fundcast.config import DEFAULT, Settings
 from fundcast.operators import serving as sv
-from fundcast.operators.actuals import yearly_actuals
-from fundcast.operators.training import regression_metrics
-from fundcast.plans import modelling
+from fundcast.operators.actuals import clean_actuals
+from fundcast.operators.training import Recipe, regression_metrics
+from fundcast.plans.modelling import TrainedModels, trained_models
 from fundcast.plans.stages import stages_for
 from fundcast.sources.landed import read_indicator_history
-from fundcast.sources.model_store import ModelStore
 from fundcast.sources.tables import Landed
 
 
-def scorers_from_store(store: ModelStore) -> dict:
-    """A scorer per stored model, with its medians and vocabularies (model-sized metadata)."""
-    out = {}
-    for r in store.inputs.select("model_id", "used_num", "medians", "cat_specs").collect():
-        model = store.models.get(r.model_id)
-        if model is None:
-            continue
-        cats = [(s["column"], list(s["categories"])) for s in (r.cat_specs or [])]
-        out[r.model_id] = sv.ForestScorer(model, list(r.used_num or []), dict(r.medians or {}), cats)
-    return out
+def scorers_of(models: TrainedModels) -> dict:
+    """A scorer per trained model, with the medians and categories it was trained with."""
+    return {key: sv.ForestScorer(model, Recipe.from_facts(models.entries[key])) for key, model in models.models.items()}
 
 
 class Serving:
-    """Requests of one folder prepared for scoring against one model store."""
+    """Requests of one folder prepared for scoring against one set of trained models.
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT, store: ModelStore | None = None, requests: DataFrame | None = None):
+    Validating, routing and building features need no fitted model, so none is trained for them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT, models: TrainedModels | None = None, requests: DataFrame | None = None):
         self.spark = spark
-        self.folder = folder
         self.settings = settings
         self.landed = Landed(spark, folder)
-        self._store = store
+        self.models = models or trained_models(spark, folder, settings)
         self.raw_requests = requests if requests is not None else self.landed.forecast_requests
 
-    @property
-    def store(self) -> ModelStore:
-        if self._store is None:
-            self._store = modelling.ensure_store(self.spark, self.folder, self.settings)
-        return self._store
-
     @property
     def rules(self) -> DataFrame:
         return self.landed.segment_rules
 
-    def sanitized(self) -> DataFrame:
-        return sv.sanitize_requests(self.raw_requests)
-
-    def validated(self) -> DataFrame:
-        return sv.validate_requests(self.sanitized(), self.rules, self.settings)
+    def validated(self, keep: tuple[str, ...] = ()) -> DataFrame:
+        return sv.validate_requests(sv.sanitize_requests(self.raw_requests, keep), self.rules, self.settings, keep)
 
-    def accepted(self) -> DataFrame:
-        return sv.accepted(self.validated())
+    def accepted(self, keep: tuple[str, ...] = ()) -> DataFrame:
+        return sv.accepted(self.validated(keep))
 
     def features(self, requests: DataFrame | None = None) -> DataFrame:
         base = self.accepted() if requests is None else requests
-        return sv.request_features(base, self.rules, self.store.stats, self.store.snapshot, self.settings)
+        return sv.request_features(base, self.rules, self.models.stats, self.models.snapshot, self.settings)
 
     def routed(self, mode: str, requests: DataFrame | None = None) -> DataFrame:
-        return sv.route_model(self.features(requests), self.store.catalog, mode, self.settings)
-
-
-def _metrics(store: ModelStore) -> DataFrame:
-    return sv.model_metrics(store.catalog)
+        return sv.route_model(self.features(requests), self.models.routes, mode, self.settings)
 
 
 def predict_next(serving: Serving, scorers: dict | None = None, staging: str | None = None) -> DataFrame:
     """One row per request: refused ones with their reason, accepted ones scored one step.
 
     ``staging`` names the folder for the routed requests (a fresh run folder by default)."""
-    s = serving.settings
-    scorers = scorers_from_store(serving.store) if scorers is None else scorers
-    validated = serving.validated()
-    routed = serving.routed("one_step", sv.accepted(validated))
-    scored = sv.score_once(routed, scorers, staging)
-    scored = sv.with_units(scored).select(
-        "request_id", "model_key", "model_id", "dy_pred", "pct_month", "pct_year",
-        F.when(F.col("model_key").isNull() | F.col("dy_pred_raw").isNull(), F.lit("no_model")).otherwise(F.lit("ok")).alias("_status"),
-    )
+    metrics = sv.model_metrics(serving.models.catalog() if scorers is None else serving.models.routes)
+    scorers = scorers_of(serving.models) if scorers is None else scorers
+    ok = F.col("status") == "ok"
+    # Refused requests go along without a model, so that no join has to bring them back.
+    routed = serving.routed("one_step", serving.validated())
+    routed = routed.withColumns({c: F.when(ok, F.col(c)) for c in ("model_key", "model_id")})
     rules = serving.rules.select(F.col("segment").alias("_rs"), "macro", F.col("normalized").alias("_rn"))
-    metrics = _metrics(serving.store)
-    out = (
-        validated.join(scored, "request_id", "left")
-        .join(F.broadcast(rules), F.col("segment") == F.col("_rs"), "left")
+    scored = sv.with_units(sv.score_once(routed, scorers, staging)).drop("normalized")
+    return (
+        scored.join(F.broadcast(rules), F.col("segment") == F.col("_rs"), "left")
         .join(F.broadcast(metrics), "model_id", "left")
+        .withColumn("normalized", F.coalesce("_rn", F.lit(False)))
+        .withColumn("status", F.when(ok & F.col("dy_pred_raw").isNull(), F.lit("no_model")).otherwise(F.col("status")))
+        .select(*sv.PREDICTION_COLUMNS)
     )
-    ok = F.col("status") == "ok"
-    return out.select(
-        "request_id",
-        "ticker",
-        "segment",
-        F.when(ok, F.col("_status")).otherwise(F.col("status")).alias("status"),
-        "reason",
-        F.when(ok, F.col("model_key")).alias("model_key"),
-        "macro",
-        F.coalesce(F.col("_rn"), F.lit(False)).alias("normalized"),
-        *[F.when(ok, F.col(c)).alias(c) for c in ["dy_pred", "pct_month", "pct_year", "r2", "mape", "cv_r2"]],
-    ).select(*sv.PREDICTION_COLUMNS)
-
-
-def forecast_series(serving: Serving, scorers: dict | None = None, requests: DataFrame | None = None) -> DataFrame:
-    """One row per accepted request and step, with month, status and the scoring model's metrics."""
-    s = serving.settings
-    scorers = scorers_from_store(serving.store) if scorers is None else scorers
-    acc = serving.accepted() if requests is None else requests
-    routed = serving.routed("series", acc)
-    steps = sv.forecast_recursive(routed, scorers, s)
-    cal = sv.forecast_calendar(acc, s).select("request_id", "step", "month")
-    metrics = _metrics(serving.store).select("model_id", "r2", "mape")
-    out = sv.with_units(steps).join(cal, ["request_id", "step"], "inner").join(F.broadcast(metrics), "model_id", "left")
-    return out.select(*sv.STEP_COLUMNS)
-
-
-def compare_variants(serving: Serving, scorers: dict | None = None) -> DataFrame:
+
+
+def forecast_series(serving: Serving, scorers: dict | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per accepted request and step, with month, status and the scoring model's metrics.
+
+    ``keep`` names further columns of the requests that the result carries."""
+    metrics = sv.model_metrics(serving.models.catalog(validated=False) if scorers is None else serving.models.routes)
+    scorers = scorers_of(serving.models) if scorers is None else scorers
+    steps = sv.forecast_recursive(serving.routed("series", serving.accepted(keep)), scorers, serving.settings, keep=keep)
+    return sv.with_units(steps).join(F.broadcast(metrics), "model_id", "left").select(*sv.STEP_COLUMNS, *keep)
+
+
+def compare_variants(serving: Serving) -> DataFrame:
     """Each accepted request scored by both variant models of exactly its segment."""
-    s = serving.settings
-    scorers = scorers_from_store(serving.store) if scorers is None else scorers
-    feats = serving.features()
-    models = serving.store.catalog.where(F.col("segment").isNotNull() & F.col("is_best")).select(
-        F.col("segment").alias("_cs"), "variant", "model_key", "model_id", "r2", "mape", "cv_r2"
-    )
-    rows = feats.join(F.broadcast(models), F.col("segment") == F.col("_cs"), "inner").drop("_cs")
-    scored = sv.score_once(rows.drop("r2", "mape", "cv_r2"), scorers)
+    catalog = serving.models.catalog()
+    models = catalog.where(F.col("segment").isNotNull() & F.col("is_best")).select(F.col("segment").alias("_cs"), "variant", "model_key", "model_id")
+    rows = serving.features().join(F.broadcast(models), F.col("segment") == F.col("_cs"), "inner").drop("_cs")
+    scored = sv.score_once(rows, scorers_of(serving.models))
     bad = F.col("dy_pred_raw").isNull() | F.isnan("dy_pred_raw")
-    scored = scored.withColumn("dy_pred_raw", F.when(~bad, F.col("dy_pred_raw"))).withColumn(
-        "status", F.when(bad, F.lit("error")).otherwise(F.lit("ok"))
+    scored = scored.withColumns({"dy_pred_raw": F.when(~bad, F.col("dy_pred_raw")), "status": F.when(bad, F.lit("error")).otherwise(F.lit("ok"))})
+    return sv.with_units(scored).join(F.broadcast(sv.model_metrics(catalog)), "model_id", "left").select(
+        "request_id", "variant", "model_key", "status", "dy_pred", "pct_month", "pct_year", "r2", "mape", "cv_r2"
     )
-    out = sv.with_units(scored).join(rows.select("request_id", "variant", "r2", "mape", "cv_r2"), ["request_id", "variant"], "inner")
-    return out.select("request_id", "variant", "model_key", "status", "dy_pred", "pct_month", "pct_year", "r2", "mape", "cv_r2")
 
 
 def snapshot_requests(snapshot: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """One twelve-month request per snapshot fund with all three lags, keyed by a request id.
-
-    The ids are unique but assigned at run time, so the table is checkpointed to keep them
-    fixed for every later use.
-    """
+    """One twelve-month request per snapshot fund with all three lags. ``fund`` and ``fund_segment``
+    keep the fund's own spelling beside the request's cleaned one."""
     rows = snapshot.where(F.col("dy").isNotNull() & F.col("dy_lag1").isNotNull() & F.col("dy_lag2").isNotNull())
     return rows.select(
-        F.monotonically_increasing_id().alias("request_id"),
+        F.xxhash64("ticker").alias("request_id"),
         F.col("ticker"),
         F.col("segment"),
         F.col("dy").alias("dy_lag1"),
@@ -160,22 +116,19 @@ def snapshot_requests(snapshot: DataFrame, settings: Settings = DEFAULT) -> Data
         F.lit(False).alias("exclude_period"),
         F.lit(settings.algorithm).alias("algorithm"),
         F.lit(settings.max_horizon).cast("int").alias("horizon"),
-    ).checkpoint(eager=True)
-
-
-def forecast_all(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Twelve-month recursive forecast for every snapshot fund."""
-    serving = Serving(spark, folder, settings)
-    store = serving.store
-    reqs = snapshot_requests(store.snapshot, settings)
-    keyed = reqs.select("request_id", F.col("ticker").alias("_ticker"), F.col("segment").alias("_segment"))
-    validated = sv.validate_requests(sv.sanitize_requests(reqs), serving.rules, settings)
-    steps = forecast_series(serving, requests=sv.accepted(validated))
-    return steps.join(keyed, "request_id", "inner").select(
-        F.col("_ticker").alias("ticker"), "step", "month", "model_key", "status", "dy_pred", F.col("_segment").alias("segment")
+        F.col("ticker").alias("fund"),
+        F.col("segment").alias("fund_segment"),
     )
 
 
+def forecast_all(spark: SparkSession, folder: str, settings: Settings = DEFAULT, models: TrainedModels | None = None) -> DataFrame:
+    """Twelve-month recursive forecast for every snapshot fund, with the fund's own ticker and segment."""
+    models = models or trained_models(spark, folder, settings)
+    requests = snapshot_requests(models.snapshot, settings)
+    steps = forecast_series(Serving(spark, folder, settings, models, requests), keep=("fund", "fund_segment"))
+    return steps.select(F.col("fund").alias("ticker"), "step", "month", "model_key", "status", "dy_pred", F.col("fund_segment").alias("segment"))
+
+
 def backtest(forecasts: DataFrame, observations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Forecast beside the realised mean yield of the same fund and month, and per-segment errors."""
     actual = observations.where(F.col("dy").isNotNull() & F.col("month").isNotNull()).groupBy("ticker", "month").agg(
@@ -191,15 +144,9 @@ def backtest(forecasts: DataFrame, observations: DataFrame) -> tuple[DataFrame,
 
 
 def history_with_forecast(observations: DataFrame, forecasts: DataFrame, year: int = 2024) -> DataFrame:
-    """Per forecast fund: the year's actual series rows, then the forecast months."""
+    """Per forecast fund: the year's actual yields, one row per observation, then the forecast months."""
     funds = forecasts.select("ticker").distinct()
-    series = yearly_actuals(observations, year).join(funds, "ticker", "left_semi")
-    actual = series.select("ticker", F.explode("series").alias("e")).select(
-        "ticker",
-        F.try_to_date(F.concat(F.col("e.month"), F.lit("-01")), "yyyy-MM-dd").alias("month"),
-        F.lit("actual").alias("kind"),
-        F.col("e.dy").alias("dy"),
-    )
+    actual = clean_actuals(observations, year).join(funds, "ticker", "left_semi").select("ticker", "month", F.lit("actual").alias("kind"), "dy")
     fc = forecasts.select("ticker", "month", F.lit("forecast").alias("kind"), F.col("dy_pred").alias("dy"))
     return actual.unionByName(fc)
 
@@ -222,7 +169,7 @@ def route_model(spark: SparkSession, folder: str) -> DataFrame:
     serving = Serving(spark, folder)
     acc = serving.accepted()
     parts = [
-        sv.route_model(acc, serving.store.catalog, mode).select("request_id", F.lit(mode).alias("mode"), "model_key", "route")
+        sv.route_model(acc, serving.models.routes, mode).select("request_id", F.lit(mode).alias("mode"), "model_key", "route")
         for mode in ("one_step", "series")
     ]
     return parts[0].unionByName(parts[1])

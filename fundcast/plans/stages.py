@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundcast.config import DEFAULT, Settings
 from fundcast.operators import curation, features, panel
@@ -126,8 +127,12 @@ class Stages:
         return features.yield_stats(self.segment_lags, self.rules, self.settings)
 
     @cached_property
+    def positioned_split(self) -> DataFrame:
+        return features.add_positions(self.split).checkpoint(eager=True)
+
+    @property
     def train_positions(self) -> DataFrame:
-        return features.train_positions(self.split).checkpoint(eager=True)
+        return self.positioned_split.where(F.col("split") == "train")
 
 
 #: The landed tables behind the stages.

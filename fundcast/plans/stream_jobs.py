@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundcast.config import DEFAULT, Settings
-from fundcast.plans import modelling
-from fundcast.plans.serving_jobs import Serving, predict_next, scorers_from_store
+from fundcast.plans.modelling import trained_models
+from fundcast.plans.serving_jobs import Serving, predict_next
 from fundcast.session import remove_own_folder, run_path
 from fundcast.streaming import jobs
 
@@ -26,9 +26,8 @@ def stream_history_ingest(spark: SparkSession, folder: str, table_path: str | No
 def stream_forecast_requests(
     spark: SparkSession, folder: str, table_path: str | None = None, checkpoint: str | None = None, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Score landed requests as a stream with the trained store and read the predictions back."""
-    store = modelling.ensure_store(spark, folder, settings)
-    scorers = scorers_from_store(store)
+    """Score landed requests as a stream with the trained models and read the predictions back."""
+    models = trained_models(spark, folder, settings)
     table_path = table_path or run_path(spark, "predictions")
     checkpoint = checkpoint or table_path + "_checkpoint"
 
@@ -38,7 +37,7 @@ def stream_forecast_requests(
 
     def score(batch: DataFrame) -> DataFrame:
         staging.append(run_path(spark, "stream_staging"))
-        return predict_next(Serving(spark, folder, settings, store=store, requests=batch), scorers, staging[-1])
+        return predict_next(Serving(spark, folder, settings, models, batch), staging=staging[-1])
 
     def written() -> None:
         while staging:

@@ -1,121 +1,134 @@
-"""The model store: everything serving needs from a training run, in one folder.
+"""The model store: trained models, their scores and the tables that serving needs.
 
-Layout under the store folder:
+Every part is saved by itself, in a new folder, and counts only when a small file that names
+it is published. So a run that stops leaves all finished parts to the next one, a reader never
+meets a half-written part, and sessions that train the same models at once share the work
+instead of damaging each other's files. If two sessions finish the same part, all readers take
+the same one of the two.
 
-- ``catalog``  one row per model (segment models and the pooled model) with metrics
-- ``inputs``   per model identity: selected columns, medians and category lists
-- ``models/<model_id>``  fitted MLlib forests
-- ``stats``, ``snapshot``, ``summary``  yield statistics, latest snapshot, run summary
-- ``_state``   written first as 'writing' and last as 'complete'
+Layout under the store's folder:
 
-A rerun overwrites every part in place; a reader accepts the store only when ``_state``
-says 'complete', so a run that dies halfway is never served.
+- ``tables/``, ``models/``  the parts, each in a folder of its own
+- ``published/<kind>/``     one line of JSON per finished part: its key, folder and facts
+
+Facts are model-sized: metrics, feature names, medians and categories. Rows are never in them.
 """
 
 from __future__ import annotations
 
+import json
+import random
+import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fundcast.operators.forests import load_model, model_kind
+from fundcast.sources.staging import stage_partitioned
 
-_PARTS = ("catalog", "inputs", "stats", "snapshot", "summary")
+#: Parts that a session works on before it looks again for those that other sessions finished,
+#: as a multiple of its workers.
+_LOOK_AGAIN = 4
 
 
-@dataclass
 class ModelStore:
-    catalog: DataFrame
-    inputs: DataFrame
-    stats: DataFrame
-    snapshot: DataFrame
-    summary: DataFrame
-    models: dict[str, RandomForestRegressionModel] = field(default_factory=dict)
-    path: str | None = None
-
-
-def _write_state(spark: SparkSession, path: str, state: str, fingerprint: str) -> None:
-    spark.createDataFrame([(state, fingerprint)], "state string, fingerprint string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{path}/_state")
-
-
-def read_state(spark: SparkSession, path: str) -> tuple[str, str] | None:
-    try:
-        rows = spark.read.schema("state string, fingerprint string").json(f"{path}/_state").collect()
-    except Exception as exc:  # no store at this path yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return (rows[0].state, rows[0].fingerprint) if rows else None
-
-
-def _io_workers(n: int) -> int:
-    return max(1, min(16, n))
-
-
-def save_model_store(store: ModelStore, path: str, fingerprint: str = "") -> None:
-    spark = store.catalog.sparkSession
-    _write_state(spark, path, "writing", fingerprint)
-    for name in _PARTS:
-        getattr(store, name).coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
-
-    def save(item) -> None:
-        key, model = item
-        model.write().overwrite().save(f"{path}/models/{key}")
-
-    # Each model is a few small Spark jobs; running them side by side hides their latency.
-    with ThreadPoolExecutor(max_workers=_io_workers(len(store.models))) as pool:
-        list(pool.map(save, store.models.items()))
-    _write_state(spark, path, "complete", fingerprint)
-
-
-def load_model_store(spark: SparkSession, path: str, require_models: bool = False, models: dict | None = None) -> ModelStore:
-    """Load a complete store. The catalogue is required; other parts may be missing and then
-    load as empty tables, and a model whose folder is missing is left out.
-
-    ``models`` (fitted forests already in memory, as right after training) are used as they
-    are instead of being read back from their folders."""
-    state = read_state(spark, path)
-    if state is None or state[0] != "complete":
-        raise FileNotFoundError(f"no complete model store at {path}")
-    catalog = spark.read.parquet(f"{path}/catalog")
-    parts = {}
-    for name in _PARTS[1:]:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._tables: dict[str, DataFrame] = {}
+        self._models: dict[str, object] = {}
+
+    # -- published parts -------------------------------------------------------------------
+    def published(self, kind: str) -> dict[str, dict]:
+        """Facts of every finished part of ``kind`` by its key."""
         try:
-            parts[name] = spark.read.parquet(f"{path}/{name}")
-        except Exception as exc:  # an optional part is missing
+            lines = self.spark.read.text(f"{self.path}/published/{kind}/*").collect()
+        except Exception as exc:  # nothing of this kind yet
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-            parts[name] = None
-    keys = [row.model_id for row in catalog.select("model_id").distinct().collect()]
-    known = models or {}
-
-    def load(key: str):
-        if key in known:
-            return known[key]
-        try:
-            return RandomForestRegressionModel.load(f"{path}/models/{key}")
-        except Exception as exc:  # only a missing folder may be left out
-            missing = any(m in str(exc) for m in ("PATH_NOT_FOUND", "does not exist", "Input path"))
-            if require_models or not missing:
-                raise
-            return None
-
-    with ThreadPoolExecutor(max_workers=_io_workers(len(keys))) as pool:
-        loaded = list(pool.map(load, keys))
-    models = {k: m for k, m in zip(keys, loaded) if m is not None}
-
-    def empty(schema: str) -> DataFrame:
-        return spark.createDataFrame([], schema)
-
-    return ModelStore(
-        catalog=catalog,
-        inputs=parts["inputs"] if parts["inputs"] is not None else empty("model_id string"),
-        stats=parts["stats"] if parts["stats"] is not None else empty("ticker string, dy_mean double, dy_std double"),
-        snapshot=parts["snapshot"] if parts["snapshot"] is not None else empty("ticker string"),
-        summary=parts["summary"] if parts["summary"] is not None else empty("variant string"),
-        models=models,
-        path=path,
-    )
+            return {}
+        parts = sorted((json.loads(line.value) for line in lines), key=lambda part: part["part"], reverse=True)
+        return {part["key"]: part for part in parts}
+
+    def publish(self, kind: str, key: str, part: str, facts: dict) -> dict:
+        entry = {**facts, "key": key, "part": part}
+        self.spark.range(0, 1, 1, 1).select(F.lit(json.dumps(entry)).alias("value")).write.text(f"{self.path}/published/{kind}/{part}")
+        return entry
+
+    # -- tables ------------------------------------------------------------------------------
+    def table(self, name: str, build: Callable[[], DataFrame], by: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
+        """The saved table ``name``, built and saved if it isn't there; with ``by``, it is
+        partitioned by these columns, so that a reader of one group reads only its files."""
+        if name not in self._tables:
+            entry = self.published(f"tables/{name}").get(name)
+            if entry is None:
+                part = uuid.uuid4().hex
+                folder, rows = f"{self.path}/tables/{name}/{part}", build()
+                if by:
+                    stage_partitioned(rows, by, order, name, folder)
+                else:
+                    rows.write.parquet(folder)
+                entry = self.publish(f"tables/{name}", name, part, {"folder": folder, "schema": rows.schema.jsonValue()})
+            schema = T.StructType.fromJson(entry["schema"])
+            self._tables[name] = self.spark.read.schema(schema).parquet(entry["folder"]).select(*schema.names)
+        return self._tables[name]
+
+    # -- models ------------------------------------------------------------------------------
+    def save_model(self, family: str, key: str, model: object | None, facts: dict) -> dict:
+        """Save a fitted model (or only facts about it, when it is None) and publish it."""
+        part = uuid.uuid4().hex
+        if model is not None:
+            folder = f"{self.path}/models/{family}/{part}"
+            model.write().save(folder)
+            self._models[folder] = model
+            facts = {**facts, "folder": folder, "kind": model_kind(model)}
+        return self.publish(f"models/{family}", key, part, facts)
+
+    def model(self, entry: dict) -> object | None:
+        """The fitted model of a published part: the one in memory, or loaded from its folder."""
+        folder = entry.get("folder")
+        if folder is not None and folder not in self._models:
+            self._models[folder] = load_model(entry["kind"], folder)
+        return self._models.get(folder)
+
+    def fit_missing(self, family: str, jobs: dict[str, Callable[[], tuple[object | None, dict]]], workers: int | None = None, failed: dict | None = None) -> dict[str, dict]:
+        """Facts of all ``jobs`` by key; only those that nobody has finished are run.
+
+        A job returns a fitted model (or None) and facts. Its result is published at once. When
+        a job fails, the others are finished first; then the error is raised, or kept in
+        ``failed`` under the job's key if that is given.
+        """
+        # Each fit is distributed but short, so several at once keep the cluster busy.
+        workers = workers or min(32, max(4, self.spark.sparkContext.defaultParallelism))
+        errors: dict[str, Exception] = {} if failed is None else failed
+        done = self.published(f"models/{family}")
+        pending = [key for key in jobs if key not in done]
+        random.shuffle(pending)  # sessions that train the same models begin with different ones
+
+        def run(key: str) -> None:
+            try:
+                done[key] = self.save_model(family, key, *jobs[key]())
+            except Exception as exc:
+                errors[key] = exc
+
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            while pending:
+                now, pending = pending[: _LOOK_AGAIN * workers], pending[_LOOK_AGAIN * workers :]
+                list(pool.map(run, now))
+                if pending:
+                    done = {**done, **self.published(f"models/{family}")}
+                    pending = [key for key in pending if key not in done]
+        if errors and failed is None:
+            key, error = next(iter(errors.items()))
+            raise RuntimeError(f"fitting {key} of {family} failed") from error
+        return {key: done[key] for key in jobs if key in done}
+
+    def load_models(self, entries: dict[str, dict]) -> dict[str, object]:
+        """The fitted models of published parts, loaded side by side."""
+        with ThreadPoolExecutor(max_workers=max(1, min(16, len(entries)))) as pool:
+            models = pool.map(partial(self.model), entries.values())
+            return {key: model for key, model in zip(entries, models) if model is not None}

@@ -15,11 +15,11 @@ def folder():
 
 
 @pytest.fixture(scope="module")
-def store(spark, folder):
-    return modelling.ensure_store(spark, folder)
+def models(spark, folder):
+    return modelling.trained_models(spark, folder)
 
 
-def test_catalog_covers_every_group(spark, folder, store):
+def test_catalog_covers_every_group(spark, folder, models):
     cat = model_jobs.train_all(spark, folder)
     keys = {r.model_key for r in cat.collect()}
     groups = {r.model_key for r in model_jobs.model_key(spark, folder).collect()}
@@ -31,13 +31,13 @@ def test_catalog_covers_every_group(spark, folder, store):
         assert r.mae is None or r.mae >= 0
 
 
-def test_predictions_stay_in_training_label_range(spark, folder, store):
+def test_predictions_stay_in_training_label_range(spark, folder, models):
     split = stages_for(spark, folder).split.where(F.col("split") == "train")
     ranges = {
         (r.segment, r.variant): (r.lo, r.hi)
         for r in split.groupBy("segment", "variant").agg(F.min("dy_target").alias("lo"), F.max("dy_target").alias("hi")).collect()
     }
-    cat = {r.model_key: (r.segment, r.variant) for r in store.catalog.collect()}
+    cat = {r.model_key: (r.segment, r.variant) for r in models.routes.collect()}
     rules = {r.segment: r.normalized for r in stages_for(spark, folder).rules.collect()}
     pred = serving_jobs.predict_next_month(spark, folder).where(F.col("status") == "ok").collect()
     assert pred
@@ -48,7 +48,7 @@ def test_predictions_stay_in_training_label_range(spark, folder, store):
         assert lo - 1e-6 <= r.dy_pred <= hi + 1e-6
 
 
-def test_step_one_equals_one_step_forecast(spark, folder, store):
+def test_step_one_equals_one_step_forecast(spark, folder, models):
     one = {r.request_id: (r.model_key, r.dy_pred) for r in serving_jobs.predict_next_month(spark, folder).where(F.col("status") == "ok").collect()}
     series = serving_jobs.forecast_series_query(spark, folder).where(F.col("step") == 1).collect()
     same = [(one[r.request_id][1], r.dy_pred) for r in series if r.request_id in one and one[r.request_id][0] == r.model_key]
@@ -57,7 +57,7 @@ def test_step_one_equals_one_step_forecast(spark, folder, store):
         assert a == pytest.approx(b, abs=1e-12)
 
 
-def test_series_rows_follow_horizon(spark, folder, store):
+def test_series_rows_follow_horizon(spark, folder, models):
     acc = serving_jobs.validate_requests(spark, folder).where(F.col("status") == "ok")
     want = {r.request_id: r.horizon_used for r in acc.collect()}
     got = {}
@@ -66,25 +66,21 @@ def test_series_rows_follow_horizon(spark, folder, store):
     assert got == want
 
 
-def test_importances_sum_to_one(spark, folder, store):
+def test_importances_sum_to_one(spark, folder, models):
     imp = model_jobs.feature_importance(spark, folder).groupBy("variant").agg(F.sum("importance").alias("s")).collect()
     assert imp
     for r in imp:
         assert r.s == pytest.approx(1.0, abs=1e-9)
 
 
-def test_loaded_models_score_like_saved_ones(spark, folder, store):
-    from fundcast.sources.model_store import load_model_store
+def test_loaded_models_score_like_saved_ones(spark, folder, models):
+    again = modelling.TrainedModels(spark, folder)  # knows no model from memory
+    a = serving_jobs.predict_next(serving_jobs.Serving(spark, folder, models=models))
+    b = serving_jobs.predict_next(serving_jobs.Serving(spark, folder, models=again))
+    assert sorted((r.request_id, r.dy_pred) for r in a.collect()) == sorted((r.request_id, r.dy_pred) for r in b.collect())
 
-    again = load_model_store(spark, store.path)
-    a = serving_jobs.predict_next(serving_jobs.Serving(spark, folder, store=store))
-    b = serving_jobs.predict_next(serving_jobs.Serving(spark, folder, store=again))
-    ra = sorted((r.request_id, r.dy_pred) for r in a.collect())
-    rb = sorted((r.request_id, r.dy_pred) for r in b.collect())
-    assert ra == rb
 
-
-def test_refused_requests_keep_reason_and_no_prediction(spark, folder, store):
+def test_refused_requests_keep_reason_and_no_prediction(spark, folder, models):
     rows = serving_jobs.predict_next_month(spark, folder).where(F.col("status") == "refused").collect()
     assert rows
     assert all(r.reason and r.dy_pred is None for r in rows)
@@ -115,9 +111,9 @@ def test_archive_rerun_replaces_only_its_year(spark, folder, scratch):
     assert both == again
 
 
-def test_route_prefers_variant_then_full_then_pooled(spark, folder, store):
+def test_route_prefers_variant_then_full_then_pooled(spark, folder, models):
     routes = serving_jobs.route_model(spark, folder).collect()
-    keys = {r.model_key for r in store.catalog.collect()}
+    keys = {r.model_key for r in models.routes.collect()}
     for r in routes:
         assert (r.model_key is None) == (r.route == "no_model")
         assert r.model_key is None or r.model_key in keys
@@ -131,7 +127,7 @@ def test_calendar_rolls_over_year(spark):
     assert months[0] == "2025-01" and months[11] == "2025-12" and months[12] == "2026-01"
 
 
-def test_stream_scoring_matches_batch_and_cleans_staging(spark, folder, store, scratch):
+def test_stream_scoring_matches_batch_and_cleans_staging(spark, folder, models, scratch):
     import os
 
     from fundcast.session import work_path
