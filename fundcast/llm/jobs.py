@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a folder.
 
-Each job takes ``(spark, folder)``, reads ``<folder>/documents.parquet`` as a whole and returns one
-row per document.
+Each job takes ``(spark, folder)``, reads ``documents`` or ``embeddings`` there as a whole and returns
+rows for every document or vector.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundcast.llm import decontaminate, language_id, licenses, line_dedup, lm_scoring, mixing, ngram_join, pii, quality_rules, substring_dedup
+from fundcast.llm import decontaminate, language_id, licenses, line_dedup, lm_scoring, mixing, ngram_join, pii, quality_rules, substring_dedup, top_k, vectors, whitening
 from fundcast.llm.tables import written
 
 #: Weights of a mix, repeated over the sources in the order of their names, and how much each
@@ -113,3 +113,20 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.apply_quality_rules(_documents(spark, folder).select("doc_id", "text"), measures=quality_rules.MEASURES)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select("doc_id", *quality_rules.MEASURES, failed.alias("base_failed"), "kept")
+
+
+def _embeddings(spark: SparkSession, folder: str, factor: int) -> DataFrame:
+    """The usable embeddings, each component as the whole number below ``factor`` times its value."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").where(vectors.is_finite("embedding"))
+    return rows.select("vec_id", vectors.scaled("embedding", factor).alias("vector"))
+
+
+def find_nearest(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings with the highest inner products for every hundredth one."""
+    rows = _embeddings(spark, folder, 1024)
+    return top_k.top_k(rows, rows.where(F.col("vec_id") % 100 == 0), 10)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(_embeddings(spark, folder, 256), 4)

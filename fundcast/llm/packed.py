@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 BUCKET_ITEMS = 2_000_000
 
 
-def bucket_count(items: int, rows: DataFrame) -> int:
+def bucket_count(items: int, rows: DataFrame, most: int = BUCKET_ITEMS) -> int:
     """Buckets for so many items: enough to bound each one, and to keep all tasks busy."""
-    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(items / BUCKET_ITEMS))
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(items / most))
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
