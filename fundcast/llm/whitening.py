@@ -9,6 +9,7 @@ the covariance is solved anew within the small space that these vectors span.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -62,24 +63,26 @@ def whiten(rows: DataFrame, components: int = 4) -> DataFrame:
 _COLUMNS = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 
 
-def _sums(fit: DataFrame, centre: np.ndarray, square: bool) -> list[list[int]]:
+def _sums(fit: DataFrame, centre: np.ndarray, square: bool) -> np.ndarray:
     """Sums over all vectors x of x - centre, or of its products with itself: one number per
-    dimension or pair of them."""
+    dimension or pair of them. Each partition gives one row, and groups of partitions are summed
+    before the driver sees them."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = 0
-        for _, x in matrices(batches):
-            x = x - centre
-            found = found + exact_product(x.T if square else np.ones((1, len(x)), dtype=np.int64), x).astype(object)
-        if not isinstance(found, int):
-            i, j = np.indices(found.shape).reshape(2, -1)
-            yield pa.RecordBatch.from_arrays([pa.array(i, pa.int32()), pa.array(j, pa.int32()), pa.array([str(v) for v in found.ravel()])], ["i", "j", "v"])
+        blocks = (x - centre for _, x in matrices(batches))
+        yield from one_row(exact_product(x.T if square else np.ones((1, len(x)), dtype=np.int64), x).astype(object).ravel() for x in blocks)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from one_row(np.array([int(v) for v in row], dtype=object) for batch in batches for row in batch.column(0).to_pylist())
+
+    def one_row(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        total = sum(parts)
+        if not isinstance(total, int):  # some partitions are empty
+            yield pa.RecordBatch.from_arrays([pa.array([[str(v) for v in total]])], ["v"])
 
-    parts = fit.mapInArrow(add, "i int, j int, v string").groupBy("i", "j").agg(F.sum(F.col("v").cast("decimal(38,0)")).alias("v"))
-    out = np.zeros((len(centre) if square else 1, len(centre)), dtype=object)
-    for r in parts.collect():
-        out[r.i, r.j] = int(r.v)
-    return out.tolist()
+    groups = math.isqrt(fit.rdd.getNumPartitions()) + 1
+    found = fit.mapInArrow(add, "v array<string>").repartition(groups).mapInArrow(merge, "v array<string>").collect()
+    return sum(np.array([int(v) for v in r.v], dtype=object) for r in found).reshape(-1, len(centre))
 
 
 def extended(exact: list[list[Fraction]]) -> np.ndarray:
