@@ -80,6 +80,17 @@ def segment_lag_features(scoped: DataFrame, settings: Settings = DEFAULT) -> Dat
     ).select(*SEGMENT_LAG_COLUMNS, SEQ)
 
 
+def segment_history(scoped: DataFrame) -> DataFrame:
+    """The full-period lag features with ``target_month``, the month that the target comes from."""
+    return shift_within(
+        scoped,
+        keys=["segment", "ticker"],
+        order=["month", "dy", "pvp", "fund_type", "rate"],
+        shifts=[*_LAG_SHIFTS, Shift("target_month", "month", -1)],
+        sequence=SEQ,
+    )
+
+
 def fund_lag_features(scoped: DataFrame) -> DataFrame:
     """Lags and next-row target per ticker across segments (full period). Carries ``_seq``."""
     return shift_within(

@@ -157,16 +157,19 @@ def request_features(accepted_requests: DataFrame, rules: DataFrame, stats: Data
     """Requests with raw lags ``r1..r3``, the model inputs and normalisation facts.
 
     ``normalized`` is true when the segment's rule says so and the fund has statistics; the
-    lags are then z-scored with the fund's mean and deviation. ``pvp_lag1`` is the request's
+    lags are then z-scored with the fund's mean and deviation. Statistics that have a ``model_id``
+    hold for requests routed to that model alone. ``pvp_lag1`` is the request's
     price ratio, ``rate`` the snapshot's last non-NULL rate (or the default), and a missing
     fund type becomes the default type.
     """
     norm_segments = rules.where(F.col("normalized")).select(F.col("segment").alias("_ns")).distinct()
-    st = stats.select(F.col("ticker").alias("_st"), "dy_mean", "dy_std")
+    of_model = "model_id" in stats.columns
+    st = stats.select(F.col("ticker").alias("_st"), *[F.col("model_id").alias("_sm")] * of_model, "dy_mean", "dy_std")
+    same = F.col("ticker") == F.col("_st")
     rate = latest_rate(snapshot, settings)
     df = (
         accepted_requests.join(F.broadcast(norm_segments), F.col("segment") == F.col("_ns"), "left")
-        .join(st, F.col("ticker") == F.col("_st"), "left")
+        .join(st, same & (F.col("model_id") == F.col("_sm")) if of_model else same, "left")
         .crossJoin(F.broadcast(rate))
     )
     normalized = F.col("_ns").isNotNull() & F.col("_st").isNotNull()

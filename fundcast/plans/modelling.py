@@ -196,7 +196,7 @@ class TrainedModels:
             rows = self.samples.where(equals(segment=fold.segment, variant=fold.variant, split="train"))
             train, test = rows.where(F.col("_pos") < fold.start), rows.where(F.col("_pos").between(fold.start, fold.end))
             found[key := key_of(fold.segment, fold.variant, fold.fold)] = (fold.segment, fold.variant)
-            jobs[key] = partial(_score_only, fit_and_test, tr.fit_forest, tr.Recipe.of(fold), train, test, fold.start, self.settings)
+            jobs[key] = partial(score_only, partial(fit_and_test, tr.fit_forest, tr.Recipe.of(fold), train, test, fold.start, self.settings))
         scores = self.store.fit_missing("folds", jobs, failed=failed)
         return self.spark.createDataFrame([(*found[k], scores.get(k, {}).get("r2")) for k in found], "segment string, variant string, r2 double")
 
@@ -237,9 +237,9 @@ class TrainedModels:
         return self.store.load_models(self.entries)
 
 
-def _score_only(job: Callable, *args) -> tuple[None, dict]:
+def score_only(job: Callable) -> tuple[None, dict]:
     """Facts of a fit whose model nobody needs."""
-    return None, job(*args)[1]
+    return None, job()[1]
 
 
 def training_summary(catalog: DataFrame, fund_total: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -13,11 +13,14 @@ from fundcast.config import DEFAULT, Settings
 from fundcast.functions.dates import to_month as to_month_expr
 from fundcast.functions.numbers import clean_number, yield_units as yield_units_expr
 from fundcast.functions.text import blank_to_null
-from fundcast.operators import curation, features, panel, summaries
+from fundcast.operators import curation, features, history, panel, summaries
+from fundcast.operators.history import refresh_history
 from fundcast.plans.stages import Stages, stages_for
+from fundcast.session import run_path
 from fundcast.sources import landed
 from fundcast.sources.panel_io import read_panel
 from fundcast.sources.tables import PANEL_COLUMNS, Landed
+from fundcast.sources.versioned import VersionedTables
 
 # -- sources ------------------------------------------------------------------------------
 
@@ -104,7 +107,6 @@ def preview_panel(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 def write_panel(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the panel to ``output`` (or a fresh run folder), replacing it, and read it back."""
     stages = stages_for(spark, folder)
-    from fundcast.session import run_path
     from fundcast.sources.panel_io import write_panel as write
 
     path = output or run_path(spark, "panel_copy")
@@ -215,3 +217,43 @@ def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
     return features.expanding_folds(stages_for(spark, folder).train_positions)
+
+
+# -- history ------------------------------------------------------------------------------
+
+
+def refresh_fund_history(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Merge the landed history into the stored figures at ``table_path`` (a fresh store by default)."""
+    return refresh_history(VersionedTables(spark, table_path or run_path(spark, "figures")), read_indicator_history(spark, folder))
+
+
+def segment_yield_trend(spark: SparkSession, folder: str) -> DataFrame:
+    stages = stages_for(spark, folder)
+    return history.segment_yield_trend(refresh_fund_history(spark, folder), stages.snapshot, stages.rates)
+
+
+def quarantine_history(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write refused and accepted items of the history as two tables under ``path`` and return the
+    refused ones."""
+    path = path or run_path(spark, "judged_history")
+    judged = history.judge_items(read_indicator_history(spark, folder))
+    judged.withColumn("refused", F.col("reason").isNotNull()).write.partitionBy("refused").parquet(path)
+    return spark.read.schema(judged.schema).parquet(f"{path}/refused=true").select("item_id", "batch_id", "ticker", "month", "dy", "typical_dy", "reason")
+
+
+def trace_fund_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every fund of the landed history gets towards a forecast.
+
+    All stages are stacked and reduced once per fund, so there is no join per stage."""
+    stages = stages_for(spark, folder)
+    names = ["history", "usable", "panel", "curated", "scoped", "snapshot"]
+    tables = [stages.observations, stages.history_report, stages.panel, stages.curated, stages.scoped, stages.snapshot]
+    none = F.lit(0).cast("long")
+    seen = stages.landed.denied_funds.select("ticker", F.lit(-1).alias("stage"), none.alias("rows"), none.alias("months"), F.lit(True).alias("denied"))
+    for i, table in enumerate(tables):
+        months = F.col("distinct_months") if "distinct_months" in table.columns else none
+        seen = seen.unionByName(table.select("ticker", F.lit(i).alias("stage"), F.lit(int(i == 0)).cast("long").alias("rows"), months.alias("months"), F.lit(False).alias("denied")))
+    found = seen.groupBy("ticker").agg(F.max("stage").alias("stage"), F.sum("rows").alias("rows"), F.max("months").alias("months"), F.max("denied").alias("denied"))
+    return found.where("rows > 0").select(
+        "ticker", F.get(F.array(*[F.lit(n) for n in names]), F.col("stage")).alias("stage"), F.col("rows").alias("history_rows"), F.col("months").alias("usable_months"), "denied"
+    )

@@ -52,7 +52,8 @@ class Serving:
         return sv.request_features(base, self.rules, self.models.stats, self.models.snapshot, self.settings)
 
     def routed(self, mode: str, requests: DataFrame | None = None) -> DataFrame:
-        return sv.route_model(self.features(requests), self.models.routes, mode, self.settings)
+        base = self.accepted() if requests is None else requests
+        return self.features(sv.route_model(base, self.models.routes, mode, self.settings))
 
 
 def predict_next(serving: Serving, scorers: dict | None = None, staging: str | None = None) -> DataFrame:
@@ -129,12 +130,15 @@ def forecast_all(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
     return steps.select(F.col("fund").alias("ticker"), "step", "month", "model_key", "status", "dy_pred", F.col("fund_segment").alias("segment"))
 
 
+def mean_actuals(observations: DataFrame) -> DataFrame:
+    """The realised yield of every fund and month, repeats averaged."""
+    known = observations.where(F.col("dy").isNotNull() & F.col("month").isNotNull())
+    return known.groupBy("ticker", "month").agg(F.avg("dy").alias("actual"))
+
+
 def backtest(forecasts: DataFrame, observations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Forecast beside the realised mean yield of the same fund and month, and per-segment errors."""
-    actual = observations.where(F.col("dy").isNotNull() & F.col("month").isNotNull()).groupBy("ticker", "month").agg(
-        F.avg("dy").alias("actual")
-    )
-    rows = forecasts.join(actual, ["ticker", "month"], "left").select(
+    rows = forecasts.join(mean_actuals(observations), ["ticker", "month"], "left").select(
         "ticker", "segment", "month", "dy_pred", "actual", (F.col("actual") - F.col("dy_pred")).alias("error")
     )
     summary = regression_metrics(

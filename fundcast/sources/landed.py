@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundcast.functions.dates import day_first_date, to_month
 from fundcast.functions.numbers import nan_to_null
+from fundcast.sources.versioned import VersionedTables
 
 # A decimal number written with digits and an optional dot ("0.54", "1", ".5").
 _DECIMAL = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -120,15 +121,6 @@ def merge_latest_quotes(current: DataFrame | None, new_quotes: DataFrame) -> Dat
 def update_current_quotes(spark: SparkSession, new_quotes: DataFrame, table_path: str) -> DataFrame:
     """Merge quotes into the current-quotes table at ``table_path`` and return its new content.
 
-    The merged result is checkpointed before the overwrite, so the job never reads the files
-    it is replacing.
-    """
-    try:
-        current = spark.read.parquet(table_path)
-    except Exception as exc:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        current = None
-    merged = merge_latest_quotes(current, new_quotes).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.schema(merged.schema).parquet(table_path)
+    The merged table is written as a new version and then switched in."""
+    store = VersionedTables(spark, table_path)
+    return store.update(lambda current: {"quotes": merge_latest_quotes(current.get("quotes"), new_quotes)})["quotes"]
