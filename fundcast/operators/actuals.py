@@ -24,9 +24,9 @@ ARCHIVE_SCHEMA = T.StructType(
 )
 
 
-def clean_actuals(observations: DataFrame, year: int) -> DataFrame:
-    """Observations of one calendar year with a yield: (item_id, ticker, month, dy, pvp) rounded."""
-    return observations.where((F.year("month") == year) & F.col("dy").isNotNull()).select(
+def clean_actuals(observations: DataFrame, *years: int) -> DataFrame:
+    """Observations of the calendar years with a yield: (item_id, ticker, month, dy, pvp) rounded."""
+    return observations.where(F.year("month").isin([int(y) for y in years]) & F.col("dy").isNotNull()).select(
         "item_id",
         "ticker",
         "month",
@@ -72,15 +72,8 @@ def actuals_archive(observations: DataFrame, watchlist: DataFrame, years: list[i
     the maps hold at most twelve entries.
     """
     tickers = watchlist_tickers(watchlist).select("ticker")
-    spark = observations.sparkSession
-    year_df = spark.createDataFrame([(int(y),) for y in years], "year int")
-    frames = []
-    for y in years:
-        frames.append(clean_actuals(observations, y).withColumn("year", F.lit(int(y))))
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
-    rows = rows.join(tickers, "ticker", "left_semi")
+    year_df = observations.sparkSession.createDataFrame([(int(y),) for y in years], "year int")
+    rows = clean_actuals(observations, *years).withColumn("year", F.year("month")).join(tickers, "ticker", "left_semi")
     per_month = rows.groupBy("year", "ticker", month_label("month").alias("m")).agg(
         F.max_by(F.struct("dy", "pvp"), "item_id").alias("v")
     )
@@ -97,7 +90,7 @@ def write_actuals_archive(archive: DataFrame, path: str) -> None:
     """One JSON line per year and ticker in ``year=<y>`` folders; only the written years'
     folders are replaced."""
     (
-        archive.repartition("year")
+        archive.repartitionByRange("year", "ticker")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")

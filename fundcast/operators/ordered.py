@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,12 @@ def _key_tuple(row, keys):
     return tuple(None if pd.isna(row[k]) else row[k] for k in keys)
 
 
+def _run_starts(rows: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """Where each run of equal keys begins in sorted rows."""
+    codes = rows.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+    return np.flatnonzero(np.diff(codes, prepend=-1))
+
+
 def _cat(frames: list[pd.DataFrame]) -> pd.DataFrame:
     """Concatenate, skipping empty frames (whose columns carry no type)."""
     kept = [f for f in frames if len(f)]
@@ -106,7 +113,6 @@ def shift_within(
         tail = None
         n = 0
         run = 0
-        first_key = None
         last_key = None
         single = True
         for b in batches:
@@ -117,18 +123,11 @@ def shift_within(
                 head = part.head(lead_n) if head is None else _cat([head, part]).head(lead_n)
             tail = part.tail(lag_n) if tail is None else _cat([tail, part]).tail(lag_n)
             # trailing run length of the last key, and whether the partition holds one key
-            kb = list(zip(*[b[k] for k in keys])) if keys else [()] * len(b)
-            kb = [tuple(None if pd.isna(v) else v for v in t) for t in kb]
-            if first_key is None:
-                first_key = kb[0]
-            for k in kb:
-                if k == last_key:
-                    run += 1
-                else:
-                    if last_key is not None:
-                        single = False
-                    last_key = k
-                    run = 1
+            starts = _run_starts(b, keys)
+            goes_on = last_key == _key_tuple(b.iloc[0], keys)
+            single = single and len(starts) == 1 and (last_key is None or goes_on)
+            run = len(b) - starts[-1] + (run if len(starts) == 1 and goes_on else 0)
+            last_key = _key_tuple(b.iloc[-1], keys)
             n += len(b)
         rows = []
         meta = {"_pid": pid, "_n": n, "_run": run, "_single": single and n > 0}
@@ -203,15 +202,11 @@ def shift_within(
                 for s in shifts:
                     part[s.out] = shifted[s.out].iloc[lo:hi].values
             if position:
-                pos = []
-                rows = zip(*[part[k] for k in keys]) if keys else [()] * len(part)
-                for t in rows:
-                    t = tuple(None if pd.isna(v) else v for v in t)
-                    if t == state["key"]:
-                        state["pos"] += 1
-                    else:
-                        state["key"], state["pos"] = t, 1
-                    pos.append(state["pos"] - 1)
+                starts = _run_starts(part, keys)
+                pos = np.arange(len(part)) - np.repeat(starts, np.diff([*starts, len(part)]))
+                if state["key"] == _key_tuple(part.iloc[0], keys):
+                    pos[: starts[1] if len(starts) > 1 else None] += state["pos"]
+                state["key"], state["pos"] = _key_tuple(part.iloc[-1], keys), int(pos[-1]) + 1
                 part[position] = pos
             if sequence:
                 base = (pid << 33) + state["seen"]

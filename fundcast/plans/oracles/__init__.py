@@ -214,7 +214,32 @@ PANEL_COLS = "month, ticker, segment, fund_type, dy, pvp, rate"
 LAG_COLS = "variant, segment, ticker, month, fund_type, dy, pvp, rate, dy_lag1, dy_lag2, dy_lag3, pvp_lag1, dy_target"
 
 # query -> (steps, final select)
+STEPS["figures"] = (["observations"], """
+        SELECT ticker, month, arg_max(item_id, (fetched_at, item_id)) AS item_id, arg_max(struct_pack(v := dy), (fetched_at, item_id)).v AS dy,
+               arg_max(struct_pack(v := pvp), (fetched_at, item_id)).v AS pvp, max(fetched_at) AS fetched_at,
+               arg_min(dy, (fetched_at, item_id)) AS first_dy, count(*) AS versions
+        FROM observations WHERE month IS NOT NULL AND dy IS NOT NULL GROUP BY ticker, month""")
+
 FINAL: dict[str, tuple[list[str], str]] = {
+    "refresh_fund_history": (["figures"], "SELECT * FROM figures"),
+    "segment_yield_trend": (["figures", "snapshot", "rates"], """
+        SELECT segment, month, funds, paying_funds, median_dy, rate, median_dy - rate AS spread FROM (
+            SELECT s.segment, f.month, count(*) AS funds, count(*) FILTER (WHERE f.dy > 0) AS paying_funds, median(f.dy) AS median_dy
+            FROM figures f JOIN snapshot s ON f.ticker = s.ticker WHERE s.segment IS NOT NULL GROUP BY s.segment, f.month)
+        LEFT JOIN rates USING (month)"""),
+    "quarantine_history": (["observations"], """
+        SELECT * FROM (
+            SELECT item_id, batch_id, ticker, month, dy, typical_dy,
+                   CASE WHEN month IS NULL THEN 'no_month' WHEN dy IS NULL THEN 'no_yield' WHEN dy > 10 * typical_dy THEN 'implausible' END AS reason
+            FROM observations LEFT JOIN (SELECT ticker, median(dy) AS typical_dy FROM observations WHERE dy > 0 GROUP BY ticker) USING (ticker))
+        WHERE reason IS NOT NULL"""),
+    "trace_fund_coverage": (["observations", "history_report", "panel", "curated", "scoped", "snapshot"], """
+        SELECT ticker, CASE WHEN ticker IN (SELECT ticker FROM snapshot) THEN 'snapshot' WHEN ticker IN (SELECT ticker FROM scoped) THEN 'scoped'
+                            WHEN ticker IN (SELECT ticker FROM curated) THEN 'curated' WHEN ticker IN (SELECT ticker FROM panel) THEN 'panel'
+                            WHEN ticker IN (SELECT ticker FROM history_report) THEN 'usable' ELSE 'history' END AS stage,
+               count(*) AS history_rows, coalesce((SELECT max(distinct_months) FROM history_report h WHERE h.ticker = o.ticker), 0) AS usable_months,
+               ticker IN (SELECT ticker FROM denied_funds) AS denied
+        FROM observations o GROUP BY ticker"""),
     "read_fund_registry": (["registry"], "SELECT * FROM registry"),
     "drop_invalid_funds": (["valid_registry"], "SELECT * FROM valid_registry"),
     "read_indicator_history": (["observations"], "SELECT * FROM observations"),

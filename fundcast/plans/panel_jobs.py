@@ -117,8 +117,14 @@ def write_panel(spark: SparkSession, folder: str, output: str | None = None) ->
 # -- curation ---------------------------------------------------------------------------
 
 
-def curate_fund_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The curated panel, written as a table and read back."""
+def curate_fund_panel(spark: SparkSession, folder: str, reports_path: str | None = None) -> DataFrame:
+    """The curated panel, written as a table and read back.
+
+    What the curation removed, changed and left open is written beside it: one table per report
+    under ``reports_path`` (a folder of this run by default)."""
+    path = reports_path or run_path(spark, "curation_reports")
+    for report in (cleaning_audit, override_audit, unresolved_funds, funds_by_type_segment):
+        report(spark, folder).write.parquet(f"{path}/{report.__name__}")
     return stages_for(spark, folder).curated
 
 

@@ -15,6 +15,7 @@ from fundcast.operators.actuals import clean_actuals
 from fundcast.operators.training import Recipe, regression_metrics
 from fundcast.plans.modelling import TrainedModels, trained_models
 from fundcast.plans.stages import stages_for
+from fundcast.session import run_path
 from fundcast.sources.landed import read_indicator_history
 from fundcast.sources.tables import Landed
 
@@ -212,14 +213,19 @@ def forecast_all_funds(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_all(spark, folder).drop("segment")
 
 
-def backtest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = backtest(forecast_all(spark, folder), read_indicator_history(Landed(spark, folder).indicator_history))
+def backtest_forecasts(spark: SparkSession, folder: str, summary_path: str | None = None) -> DataFrame:
+    """Forecasts beside realised yields. Their errors per segment are written to ``summary_path`` (a
+    folder of this run by default)."""
+    forecasts = forecast_all(spark, folder).checkpoint(eager=True)
+    rows, summary = backtest(forecasts, read_indicator_history(Landed(spark, folder).indicator_history))
+    summary.write.parquet(summary_path or run_path(spark, "backtest_summary"))
     return rows
 
 
 def backtest_summary(spark: SparkSession, folder: str) -> DataFrame:
-    _, summary = backtest(forecast_all(spark, folder), read_indicator_history(Landed(spark, folder).indicator_history))
-    return summary
+    path = run_path(spark, "backtest_summary")
+    backtest_forecasts(spark, folder, path)
+    return spark.read.parquet(path)
 
 
 def history_with_forecast_query(spark: SparkSession, folder: str) -> DataFrame:
