@@ -43,6 +43,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if n == 0 or (n, seen) == before:
             return state.rows.select("node", F.col("low").alias("root"))
         before = (n, seen)
-        after = Written(_small_star(_large_star(state.rows).distinct()).distinct(), "components")
+        after = Written(_small_star(_large_star(state.rows)).distinct(), "components")
         state.drop()
         state = after

@@ -9,8 +9,6 @@ only listed for sets that are still in different components and could be similar
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,28 +93,19 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     Pairs are listed once there are only a few of them for each posting, or when comparing with
     leaders connects nothing more.
     """
-    state, links, step = Written(_open_postings(_postings(sets)), "postings"), [], 0
+    state, linked, step = Written(_open_postings(_postings(sets)), "postings"), None, 0
     few, apart = _PAIRS_PER_POSTING * state.rows.count(), None
     while _pairs_left(state.rows) > few:
-        links.append(written(_verified(_leader_pairs(state.rows, step), sets), "links"))
-        roots = connected_components(reduce(DataFrame.union, links)).withColumnRenamed("root", "known")
-        named = state.rows.join(roots, F.col("id") == F.col("node"), "left").withColumn("root", F.coalesce("known", "id"))
+        links = written(_verified(_leader_pairs(state.rows, step), sets), "links")
+        # Components go on from those of the last round: a link from each set to its root stands for all earlier ones.
+        linked = connected_components(links if linked is None else linked.union(links))
+        named = state.rows.join(linked.withColumnRenamed("root", "known"), F.col("id") == F.col("node"), "left").withColumn("root", F.coalesce("known", "id"))
         after = Written(_open_postings(named.select(*state.rows.columns)), "postings")
         state.drop()
         state, step = after, step + 1
         before, apart = apart, state.rows.select("root").distinct().count()
         if step > len(_LEADERS) and before - apart < _WORTHWHILE * before:
             break
-    links.append(written(_verified(_all_pairs(state.rows), sets), "links"))
+    links = written(_verified(_all_pairs(state.rows), sets), "links")
     state.drop()
-    return reduce(DataFrame.union, links)
-
-
-def ordered_sets(sets: DataFrame) -> DataFrame:
-    """Describe sets ``(id, tokens)`` for :func:`similar_sets`, in the order of the tokens' rarity;
-    sets that have too little in common with all others are left out."""
-    tokens = sets.select("id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count("*").alias("rarity")).where("rarity > 1")
-    found = tokens.join(counts, "token").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("rarity", "token"))).alias("tokens"))
-    spare = F.size("tokens") - F.ceil(SIMILARITY * F.col("n") / 100)
-    return found.select("id", "n", (spare + 1).cast("int").alias("prefix"), F.lit(1).alias("shared"), F.col("tokens.token").alias("tokens")).where("prefix > 0")
+    return links if linked is None else linked.union(links)
