@@ -98,7 +98,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     while _pairs_left(state.rows) > few:
         links = written(_verified(_leader_pairs(state.rows, step), sets), "links")
         # Components go on from those of the last round: a link from each set to its root stands for all earlier ones.
-        linked = connected_components(links if linked is None else linked.union(links))
+        linked = connected_components(links if linked is None else links.union(linked))
         named = state.rows.join(linked.withColumnRenamed("root", "known"), F.col("id") == F.col("node"), "left").withColumn("root", F.coalesce("known", "id"))
         after = Written(_open_postings(named.select(*state.rows.columns)), "postings")
         state.drop()
@@ -108,4 +108,4 @@ def similar_sets(sets: DataFrame) -> DataFrame:
             break
     links = written(_verified(_all_pairs(state.rows), sets), "links")
     state.drop()
-    return links if linked is None else linked.union(links)
+    return links if linked is None else links.union(linked)
