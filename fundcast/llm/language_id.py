@@ -86,16 +86,24 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(np.vstack([grams / grams.sum(axis=0), texts / max(1, texts.sum())])))
 
 
-def _scores(texts: list[str], weights: np.ndarray) -> np.ndarray:
+def _scores(texts: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihood of each text in each language, and in no language: there its characters are as
+    likely as in the best one, but its pairs and triples fall evenly on all slots."""
     out = np.repeat(weights[SLOTS:], len(texts), axis=0)
+    lone, sizes = out.copy(), np.zeros(len(texts))
     for slots, bounds, first in _slots(texts):
-        sums = np.add.reduceat(weights[slots[0]] + weights[slots[1]] + weights[slots[2]], bounds, axis=0)
-        out[first : first + len(bounds)] += sums
-    return out
+        own = slice(first, first + len(bounds))
+        singles = weights[slots[0]]
+        lone[own] += np.add.reduceat(singles, bounds, axis=0)
+        out[own] += np.add.reduceat(singles + weights[slots[1]] + weights[slots[2]], bounds, axis=0)
+        sizes[own] += np.diff(bounds, append=slots.shape[1])
+    best = out.argmax(axis=1)
+    return out, lone[np.arange(len(texts)), best] - 2 * np.log(3 * SLOTS) * sizes
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """All rows and columns of ``docs`` with ``lang_pred`` and ``score`` (its probability).
+    """All rows and columns of ``docs`` with ``lang_pred`` and ``score``: its probability among all
+    languages and text of none, so that random letters and unknown scripts score near 0.
 
     Only ``text`` is looked at. A null text, one without any letter, and every text when the
     model knows no language, is ``und`` with score 0. Equal scores go to the first language in
@@ -111,9 +119,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             has_letter = np.fromiter((any(map(str.isalpha, t)) for t in texts), dtype=bool, count=len(texts))
             labels, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             if languages and has_letter.any():
-                logs = _scores(texts, weights)
-                best = logs.argmax(axis=1)
-                score = np.where(has_letter, 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1), 0.0)
+                logs, none = _scores(texts, weights)
+                best, top = logs.argmax(axis=1), logs.max(axis=1)
+                # Kept above zero where the text is long and far from every language.
+                others = np.exp(np.minimum(none - top, 700))
+                score = np.where(has_letter, 1 / (np.exp(logs - top[:, None]).sum(axis=1) + others), 0.0)
                 labels = [languages[b] if ok else UNDETERMINED for b, ok in zip(best, has_letter)]
             columns = [batch.column(i) for i, c in enumerate(batch.schema.names) if c != "__text"]
             names = [c for c in batch.schema.names if c != "__text"]

@@ -2,7 +2,7 @@
 
 A text becomes its lower-case words with single spaces, so that signatures need not care for
 punctuation, markup or line breaks. One automaton looks for the keywords of all rules; only
-rules whose keyword occurs run their regular expression. Detections that lie inside one of a
+rules of which a keyword occurs run their regular expression. Detections that lie inside one of a
 stronger or longer rule are dropped.
 """
 
@@ -23,11 +23,11 @@ _TO_WORDS = bytes(c + 32 if 0x41 <= c <= 0x5A else c if ALPHANUMERIC[c] else 0x2
 
 
 class Signature(NamedTuple):
-    """A regular expression over normalised words, a keyword that all its matches contain, and
+    """A regular expression over normalised words, keywords of which every match contains one, and
     its rank: lower ranks win. A fixed one is always reported."""
 
     label: str
-    keyword: str
+    keywords: tuple[str, ...]
     pattern: str
     rank: int
     fixed: bool = False
@@ -60,7 +60,7 @@ LICENSES = (
     ("cc-by-nc-sa", "cc by nc sa [1-4] [05]", "(?:creative commons )?attribution non ?commercial share ?alike(?: [1-4] [05])?", "creativecommons org licenses by nc sa [1-4] [05]"),
     ("cc-by-nd", "cc by nd [1-4] [05]", "(?:creative commons )?attribution no ?deriv(?:ative)?s(?: works)?(?: [1-4] [05])?", "creativecommons org licenses by nd [1-4] [05]"),
     ("cc-by-sa", "cc by sa [1-4] [05]", "(?:creative commons )?attribution share ?alike(?: [1-4] [05])?", "creativecommons org licenses by sa [1-4] [05]"),
-    ("cc0", "cc0 1 0", "(?:creative commons (?:zero|cc0)|cc0 1 0 universal)(?: public domain dedication)?", "creativecommons org publicdomain zero 1 0"),
+    ("cc0", "cc0 1 0", "(?:creative commons zero|creative commons cc0|cc0 1 0 universal)(?: public domain dedication)?", "creativecommons org publicdomain zero 1 0"),
     ("cddl-1", "cddl 1 [01]", "common development and distribution license(?: version)?(?: 1 [01])?", "opensource org licenses? cddl 1 0"),
     ("cecill-2", "cecill 2 [01]", "cecill(?: free software)? license(?: agreement)?(?: version)?(?: 2 [01])?", "cecill info licences licence cecill v2"),
     ("cpl-1", "cpl 1 0", "common public license(?: version)?(?: 1 0)?", "opensource org licenses? cpl 1 0"),
@@ -119,6 +119,23 @@ TEXTS = (
     ("public-domain", "(?:released|dedicated|placed) (?:in)?to the public domain"),
 )
 
+#: Short names in running text.
+_VERSION = " ?(?:version |v ?)?"
+SHORT_NAMES = (
+    ("agpl-3", f"(?:gnu )?agpl{_VERSION}3(?: 0)?"),
+    ("apache-2", f"apache{_VERSION}2(?: 0)? licen[sc]e"),
+    ("bsd-2", "bsd 2 clause"),
+    ("bsd-3", "bsd 3 clause"),
+    ("epl-2", f"epl{_VERSION}2(?: 0)?"),
+    ("gpl", "gnu gpl"),
+    ("gpl-2", f"(?:gnu )?gpl{_VERSION}2(?: 0)?"),
+    ("gpl-3", f"(?:gnu )?gpl{_VERSION}3(?: 0)?"),
+    ("lgpl-2.1", f"(?:gnu )?lgpl{_VERSION}2(?: 1)?"),
+    ("lgpl-3", f"(?:gnu )?lgpl{_VERSION}3(?: 0)?"),
+    ("mpl-2", f"mpl{_VERSION}2(?: 0)?"),
+)
+
+_UNDER = "(?:licen[sc]ed|released|distributed|published|available) under (?:the )?"
 _GRANT = "(?:licen[sc]ed|released|distributed|published|available|provided|covered)(?: to you)? (?:under|by|with)(?: the)?(?: terms(?: and conditions)? of)?(?: the)? "
 
 
@@ -128,6 +145,14 @@ def _keyword(pattern: str) -> str:
     return max(re.split(r"[^a-z0-9 ]+", plain), key=len)
 
 
+def _keywords(pattern: str) -> tuple[str, ...]:
+    """What every match contains: a run of plain words, or one for each choice of a group."""
+    if run := _keyword(pattern):
+        return (run,)
+    choices = re.match(r"\(\?:([^()]*)\)(?!\?)", pattern)[1].split("|")
+    return tuple(map(_keyword, choices))
+
+
 def _without_groups(pattern: str) -> str:
     while (flat := re.sub(r"\((?:\?:)?[^()]*\)[?*]?", "\n", pattern)) != pattern:
         pattern = flat
@@ -135,12 +160,21 @@ def _without_groups(pattern: str) -> str:
 
 
 def signatures() -> list[Signature]:
-    """All rules: for each license its tag, a grant that names it, its address and its bare name."""
-    rules = [Signature(label, phrase, phrase, 0, True) for label, phrase in FIXED]
+    """All rules: for each license its tag, grants that name it or its tag, its address and its bare
+    name; then short names and sentences of license texts."""
+    rules = [Signature(label, (phrase,), phrase, 0, True) for label, phrase in FIXED]
     for label, tag, name, address in LICENSES:
-        for rank, pattern in ((0, f"spdx license identifier {tag}(?: only| or later)?"), (1, _GRANT + name), (1, address), (3, name)):
-            rules.append(Signature(label, _keyword(name if pattern.startswith(_GRANT) else pattern), pattern, rank))
-    return rules + [Signature(label, _keyword(pattern), pattern, 2) for label, pattern in TEXTS]
+        tagged = f"spdx license identifier {tag}(?: only| or later)?"
+        first = tag.split()[0]
+        rules += [
+            Signature(label, _keywords(tagged), tagged, 0),
+            Signature(label, _keywords(name), _GRANT + name, 1),
+            Signature(label, (f" under {first}", f" under the {first}"), f"{_UNDER}{tag}(?: licen[sc]e)?", 1),
+            Signature(label, _keywords(address), address, 1),
+            Signature(label, _keywords(name), name, 3),
+        ]
+    rules += [Signature(label, _keywords(name), name, 3) for label, name in SHORT_NAMES]
+    return rules + [Signature(label, _keywords(pattern), pattern, 2) for label, pattern in TEXTS]
 
 
 #: Confidence of a detection by the rank of its rule.
@@ -164,7 +198,8 @@ class Scanner:
         self.rules = [(rule, re.compile(f"(?<= )(?:{rule.pattern})(?= )")) for rule in rules]
         by_keyword = defaultdict(list)
         for i, rule in enumerate(rules):
-            by_keyword[rule.keyword].append(i)
+            for keyword in rule.keywords:
+                by_keyword[keyword].append(i)
         self.keywords = ahocorasick.Automaton()
         for keyword, own in by_keyword.items():
             self.keywords.add_word(keyword, own)
@@ -202,7 +237,7 @@ def scan_licenses(docs: DataFrame, rules: list[Signature] | None = None) -> Data
     """All rows of ``docs`` with ``n_words`` and ``licenses``, an array of (label, start, end,
     confidence, fixed) in word positions, in the order of their starts.
 
-    A null text has no words. Columns of ``docs`` with the names of the new ones are replaced.
+    A null text has no words; repeated rows are each scanned. Columns of ``docs`` with the names of the new ones are replaced.
     """
     rows = docs.select(*[c for c in docs.columns if c.lower() not in ("n_words", "licenses")])
     rules = rules or signatures()

@@ -1,7 +1,7 @@
 """Personal data by anchor expansion.
 
 An Aho-Corasick automaton finds anchors in one pass over a text: at-signs, plus signs, digits,
-URL schemes and words that announce an identifier. Each anchor starts the parser of its kind,
+URL schemes and words that announce an identifier or a credential. Each anchor starts the parser of its kind,
 which expands to the boundaries of the address or number around it and validates it. Parsers
 move forward only, so the time is linear in the text.
 """
@@ -20,7 +20,7 @@ from fundcast.llm.words import text_blocks
 
 #: Kinds in the order in which they are reported. The first four follow fixed patterns.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "url", "account")
+KINDS = (*BASE_KINDS, "url", "account", "secret")
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -28,9 +28,8 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _URL_REST = re.compile(r"[^\s<>\"'`]+")
-#: What may stand between a cue such as "IBAN" and its identifier, then the identifier.
-_ACCOUNT = re.compile(r"(?:\x20?(?:no|nr|number|id|code)\b\.?)?[\x20:#=]{0,3}(?=[A-Za-z0-9]*[0-9])([A-Za-z0-9](?:[\x20-]?[A-Za-z0-9]){4,33})")
-_CUES = ("iban", "account", "acct", "passport", "ssn", "social security", "routing", "swift")
+#: What may stand between a cue such as "IBAN" and its identifier.
+_FILLER = re.compile(r"(?:[\x20_-]?(?:no|nr|num|number|id|code|is)\b\.?){0,2}[\x20:#=]{0,3}", re.I | re.A)
 _SCHEMES = ("http://", "https://", "ftp://")
 
 
@@ -79,29 +78,94 @@ def _url(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
     return (at, at + len(text[at : m.end()].rstrip(".,;:!?)]}")), True) if m else None
 
 
+#: Length of an IBAN by country.
+_IBAN_LENGTHS = {country: int(size) for size, countries in {
+    "15": "NO", "16": "BE", "18": "DK FI FK FO GL NL SD", "19": "MK SI", "20": "AT BA EE KZ LT LU MN XK", "21": "CH HR LI LV",
+    "22": "BG BH CR DE GB GE IE ME RS VA", "23": "AE GI IL IQ OM SO TL", "24": "AD CZ ES MD PK RO SA SE SK TN VG", "25": "LY PT ST", "26": "IS TR",
+    "27": "BI DJ FR GR IT MC MR SM", "28": "AL AZ BY CY DO GT HU LB NI PL SV", "29": "BR EG PS QA UA", "30": "JO KW MU YE", "31": "MT SC", "32": "LC", "33": "RU",
+}.items() for country in countries.split()}
+
+
+def _iban(value: str) -> int:
+    """Characters of the IBAN that ``value`` begins with; 0 if its length or check digits are wrong."""
+    places = [i for i, c in enumerate(value) if c.isalnum()]
+    size = _IBAN_LENGTHS.get(value[:2].upper(), len(places) + 1)
+    if size > len(places):
+        return 0
+    end = places[size - 1] + 1
+    compact = "".join(value[i] for i in places[:size])
+    rest = int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97
+    return end if rest == 1 and not value[end : end + 1].isalnum() else 0
+
+
+def _routing(value: str) -> int:
+    return len(value) if sum(int(d) * w for d, w in zip(value, (3, 7, 1) * 3)) % 10 == 0 else 0
+
+
+def _bank_account(value: str) -> int:
+    """Six digits or more; nine if spaces part them, since years and amounts may stand side by side."""
+    return len(value) if sum(map(str.isdigit, value)) >= (9 if " " in value else 6) else 0
+
+
+def _layout(pattern: str, valid: Callable[[str], int] = len, flags: int = re.I) -> tuple[re.Pattern, Callable[[str], int]]:
+    return re.compile(rf"(?:{pattern})(?![A-Za-z0-9])", flags | re.A), valid
+
+
+_IBAN = (re.compile(r"[A-Z]{2}[0-9]{2}(?:[\x20-]?[A-Z0-9]){11,30}", re.I | re.A), _iban)
+_BANK_ACCOUNT = _layout(r"[0-9](?:[\x20-]?[0-9]){5,16}", _bank_account)
+_SOCIAL_SECURITY = _layout(r"(?!000|666|9)[0-9]{3}([\x20-]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}")
+#: Words that announce an identifier, and the layouts it may have, each with a check that returns
+#: how many characters of the match are valid.
+_CUES = {
+    "iban": (_IBAN,),
+    "account": (_IBAN, _BANK_ACCOUNT),
+    "acct": (_IBAN, _BANK_ACCOUNT),
+    "passport": (_layout(r"[A-Z]{0,2}[0-9]{6,9}[A-Z]?"),),
+    "ssn": (_SOCIAL_SECURITY,),
+    "social security": (_SOCIAL_SECURITY,),
+    "routing": (_layout(r"[0-9]{9}", _routing),),
+    "swift": (_layout(r"(?<=[:#=]\x20|.[:#=])[A-Z]{6}[A-Z0-9]{2}(?:[A-Z0-9]{3})?", flags=0),),
+}
+
+
 def _account(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
-    """The identifier after a cue: at least five characters, of which four are digits."""
-    cue = next(c for c in _CUES if text[at : at + len(c)].lower() == c)
+    """The valid identifier that follows a cue."""
     if at and text[at - 1].isalnum():
         return None
-    m = _ACCOUNT.match(text, at + len(cue))
-    if not m:
-        return None
-    # Words may follow the identifier; it ends with the last group that has a digit.
-    value = re.match(r".*[0-9][A-Za-z0-9]*", m[1])
-    return (m.start(1), m.start(1) + value.end(), sum(map(str.isdigit, value[0])) >= 4) if value else None
+    cue = next(c for c in _CUES if text[at : at + len(c)].lower() == c)
+    start = _FILLER.match(text, at + len(cue)).end()
+    for layout, valid in _CUES[cue]:
+        if (m := layout.match(text, start)) and (size := valid(m[0])):
+            return start, start + size, True
+    return None
+
+
+#: Words before a credential, and the beginnings and layouts of well-known tokens.
+_SECRET_CUES = ("password", "passwd", "api key", "api_key", "api-key", "apikey", "secret", "token", "access key", "access_key")
+_TOKENS = {"akia": r"AKIA[0-9A-Z]{16}", "ghp_": r"ghp_[A-Za-z0-9]{36}", "-----begin": r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END (?:[A-Z]+ )?PRIVATE KEY-----)?"}
+_TOKEN = re.compile(rf"(?:{'|'.join(_TOKENS.values())})(?![A-Za-z0-9])")
+_ASSIGNED = re.compile(r"[A-Za-z \x20_-]{0,12}[\"']?\x20?[:=]\x20?[\"']?((?=[^\s\"',;]{0,199}[0-9])(?=[^\s\"',;]{0,199}[A-Za-z])[^\s\"',;]{8,200})")
+
+
+def _secret(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
+    """A token of a known layout, or what is assigned to a cue: 8 to 200 characters with a letter
+    and a digit."""
+    if m := _TOKEN.match(text, at):
+        return at, m.end(), True
+    cue = next((c for c in _SECRET_CUES if text[at : at + len(c)].lower() == c), None)
+    m = _ASSIGNED.match(text, at + len(cue)) if cue else None
+    return (m.start(1), m.end(), True) if m else None
 
 
 #: The parsers that an anchor starts. Each gets the text, the anchor's start and the end of its
 #: kind's last match, and returns start, end and whether the match is valid.
-_PARSERS: dict[str, Callable[[str, int, int], tuple[int, int, bool] | None]] = {"email": _email, "ip": _ip, "card": _card, "phone": _phone, "url": _url, "account": _account}
+_PARSERS: dict[str, Callable[[str, int, int], tuple[int, int, bool] | None]] = {"email": _email, "ip": _ip, "card": _card, "phone": _phone, "url": _url, "account": _account, "secret": _secret}
 
 
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     anchors = {"@": ("email",), "+": ("phone",)} | {d: ("ip", "card") for d in "0123456789"} | {s: ("url",) for s in _SCHEMES}
-    for cue in _CUES:
-        anchors |= {form: ("account",) for form in (cue, cue.upper(), cue.capitalize())}
+    anchors |= dict.fromkeys(_CUES, ("account",)) | dict.fromkeys((*_SECRET_CUES, *_TOKENS), ("secret",))
     for anchor, kinds in anchors.items():
         found.add_word(anchor, (len(anchor), kinds))
     found.make_automaton()
@@ -119,7 +183,9 @@ def find_spans(text: str | None) -> list[Span]:
     """
     found: dict[str, list[Span]] = {k: [] for k in KINDS}
     free = dict.fromkeys(KINDS, 0)
-    for last, (length, kinds) in _ANCHORS.iter(text or ""):
+    text = text or ""
+    # Lowering bytes changes ASCII letters only, so all places stay the same.
+    for last, (length, kinds) in _ANCHORS.iter(text.encode().lower().decode()):
         at = last - length + 1
         for kind in kinds:
             if at >= free[kind] and (match := _PARSERS[kind](text, at, free[kind])):
@@ -132,7 +198,8 @@ def find_spans(text: str | None) -> list[Span]:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``pii``: an array of (kind, start, end), empty for a null or clean text.
 
-    A column named ``pii`` is replaced.
+    Each row is judged by itself, so repeated rows and ids stay as they are and an empty table gives
+    an empty one. A column named ``pii`` is replaced.
     """
     rows = docs.select(*[c for c in docs.columns if c.lower() != "pii"])
 
