@@ -159,14 +159,15 @@ def request_features(accepted_requests: DataFrame, rules: DataFrame, stats: Data
     ``normalized`` is true when the segment's rule says so and the fund has statistics; the
     lags are then z-scored with the fund's mean and deviation. Statistics that have a ``model_id``
     hold for requests routed to that model alone. ``pvp_lag1`` is the request's
-    price ratio, ``rate`` the snapshot's last non-NULL rate (or the default), and a missing
-    fund type becomes the default type.
+    price ratio, ``rate`` the request's own ``request_rate`` where it has one, else the snapshot's
+    last non-NULL rate (or the default), and a missing fund type becomes the default type.
     """
     norm_segments = rules.where(F.col("normalized")).select(F.col("segment").alias("_ns")).distinct()
     of_model = "model_id" in stats.columns
     st = stats.select(F.col("ticker").alias("_st"), *[F.col("model_id").alias("_sm")] * of_model, "dy_mean", "dy_std")
     same = F.col("ticker") == F.col("_st")
     rate = latest_rate(snapshot, settings)
+    own_rate = [F.col("request_rate")] if "request_rate" in accepted_requests.columns else []
     df = (
         accepted_requests.join(F.broadcast(norm_segments), F.col("segment") == F.col("_ns"), "left")
         .join(st, same & (F.col("model_id") == F.col("_sm")) if of_model else same, "left")
@@ -182,7 +183,7 @@ def request_features(accepted_requests: DataFrame, rules: DataFrame, stats: Data
         F.col("dy_lag2").alias("r2l"),
         F.col("dy_lag3").alias("r3"),
         F.col("pvp").alias("pvp_lag1"),
-        F.col("_rate").alias("rate"),
+        F.coalesce(*own_rate, F.col("_rate")).alias("rate"),
         F.coalesce(F.col("fund_type"), F.lit(settings.default_fund_type)).alias("fund_type"),
     )
 

@@ -78,14 +78,15 @@ def predict_next(serving: Serving, scorers: dict | None = None, staging: str | N
     )
 
 
-def forecast_series(serving: Serving, scorers: dict | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+def forecast_series(serving: Serving, scorers: dict | None = None, keep: tuple[str, ...] = (), with_model: bool = False) -> DataFrame:
     """One row per accepted request and step, with month, status and the scoring model's metrics.
 
-    ``keep`` names further columns of the requests that the result carries."""
+    ``keep`` names further columns of the requests that the result carries; ``with_model`` adds the
+    model's identity."""
     metrics = sv.model_metrics(serving.models.catalog(validated=False) if scorers is None else serving.models.routes)
     scorers = scorers_of(serving.models) if scorers is None else scorers
     steps = sv.forecast_recursive(serving.routed("series", serving.accepted(keep)), scorers, serving.settings, keep=keep)
-    return sv.with_units(steps).join(F.broadcast(metrics), "model_id", "left").select(*sv.STEP_COLUMNS, *keep)
+    return sv.with_units(steps).join(F.broadcast(metrics), "model_id", "left").select(*sv.STEP_COLUMNS, *keep, *["model_id"] * with_model)
 
 
 def compare_variants(serving: Serving) -> DataFrame:
