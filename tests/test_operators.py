@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import statistics
 
 import pandas as pd
 import pytest
@@ -73,6 +74,16 @@ def test_exact_median_even_count(spark):
     assert got == {"dy_lag1": 2.5, "pvp_lag1": None}
 
 
+def test_medians_need_only_the_values_near_the_middle(spark):
+    rnd = random.Random(3)
+    rows = [(g, rnd.choice([None, rnd.gauss(0, 1), 0.5])) for g in "ab" for _ in range(5001)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    near = tr._near_middle(df, ["g"], ["x"])
+    assert near.select("g", "value").distinct().count() < 0.1 * len(rows)
+    want = {g: statistics.median(x for k, x in rows if k == g and x is not None) for g in "ab"}
+    assert {r.g: r.median for r in tr.exact_medians(near, ["g", "column"]).collect()} == want
+
+
 def test_expanding_folds_example(spark):
     rows = [("s", "full", f"T{i:03d}", dt.date(2020, 1, 1), i) for i in range(50)]
     pos = spark.createDataFrame(rows, "segment string, variant string, ticker string, month date, _pos long")
