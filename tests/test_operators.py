@@ -123,6 +123,15 @@ def test_shift_within_matches_brute_force_on_skewed_groups(spark, parts):
         assert a == b, c
 
 
+def test_shifted_whole_numbers_keep_all_digits(spark):
+    big = 2**60 + 1
+    df = spark.createDataFrame([("A", 1, big), ("A", 2, None), ("A", 3, big + 1), ("B", 1, 7)], "t string, m int, n long")
+    shifts = [Shift("before", "n", 1), Shift("after", "n", -1)]
+    got = {(r.t, r.m): (r.before, r.after) for r in shift_within(df, ["t"], ["m"], shifts, num_partitions=2).collect()}
+    assert got == {("A", 1): (None, None), ("A", 2): (big, big + 1), ("A", 3): (None, None), ("B", 1): (None, None)}
+    assert shift_within(df.where("m > 3"), ["t"], ["m"], shifts, position="at").count() == 0
+
+
 def test_latest_snapshot_takes_last_non_null_per_column(spark):
     rows = [
         ("A", dt.date(2020, m, 1), 0.01 * m, 0.1 * m if m != 8 else None, "Tijolo", "Logistico")
