@@ -5,7 +5,9 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from fundcast.operators.forests import forest_of
+from fundcast.config import Settings
+from fundcast.operators import training as tr
+from fundcast.operators.forests import forest_of, load_model
 from fundcast.operators.tree_growing import Growth, grow
 
 GROWTH = Growth(trees=40, depth=3, min_leaf=3, features_per_split=2, seed=42)
@@ -50,3 +52,17 @@ def test_forest_of_equal_rows_is_their_mean(spark):
     same_label = spark.createDataFrame([([float(i), 2.0], 0.1) for i in range(30)], "features array<double>, label double")
     nodes = grow(same_label, 2, GROWTH).to_pandas()
     assert len(nodes) == 40 and np.allclose(nodes.prediction, 0.1)
+
+
+def test_large_and_small_fits_agree_and_can_be_saved(spark, scratch):
+    data = rows(spark, 600, 3).withColumns({"ticker": F.lit("A"), "month": F.monotonically_increasing_id()})
+    means = []
+    for small in (0, 1000):
+        settings = Settings(num_trees=20, max_depth=3, small_fit_rows=small)
+        model = tr.fit_forest(data, 3, settings, n_rows=600)
+        path = f"{scratch}/forest-{small}"
+        model.write().save(path)
+        label, prediction = scored(model, data)
+        assert (scored(load_model("forest", path), data)[1] == prediction).all()
+        means.append(np.abs(label - prediction).mean())
+    assert max(means) < 0.5
