@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundcast.config import Settings
 from fundcast.operators import training as tr
 from fundcast.operators.forests import forest_of, load_model
-from fundcast.operators.tree_growing import Growth, grow
+from fundcast.operators.tree_growing import Growth, forest_scores, grow
 
 GROWTH = Growth(trees=40, depth=3, min_leaf=3, features_per_split=2, seed=42)
 
@@ -66,3 +66,22 @@ def test_large_and_small_fits_agree_and_can_be_saved(spark, scratch):
         assert (scored(load_model("forest", path), data)[1] == prediction).all()
         means.append(np.abs(label - prediction).mean())
     assert max(means) < 0.5
+
+
+def test_forests_grown_side_by_side_are_those_grown_alone(spark):
+    settings = Settings(num_trees=20, max_depth=3)
+    sets = [rows(spark, n, 3).withColumns({"ticker": F.lit("A"), "month": F.monotonically_increasing_id()}) for n in (300, 60_000, 900)]
+    sizes = [300, 60_000, 900]
+    together = tr.fit_forests([(data, 3, n) for data, n in zip(sets, sizes)], settings)
+    for i, (data, n) in enumerate(zip(sets, sizes)):
+        alone = tr.fit_forests([(data, 3, n)], settings)[0]
+        assert together[i].table().to_pandas().equals(alone.table().to_pandas())
+        few = data.limit(200)
+        own = few.select(forest_scores(together)(F.lit(i), "features").alias("p")).toPandas().p
+        assert np.allclose(own, scored(forest_of(spark, alone.table(), 3), few)[1])
+
+
+def test_values_that_are_not_finite_leave_out_only_their_forest(spark):
+    good = rows(spark, 300, 1).withColumns({"ticker": F.lit("A"), "month": F.col("label")})
+    bad = good.withColumn("label", F.lit(float("nan")))
+    assert set(tr.fit_forests([(good, 3, 300), (bad, 3, 300)], Settings(num_trees=3))) == {0}
